@@ -1,2 +1,2 @@
 SELECT dump_file, line_no, line FROM raw_ad_lines
-WHERE NOT coalesce(json_valid(line) AND json_type(line::JSON) = 'OBJECT', false)
+WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(line) END, '') <> 'OBJECT'

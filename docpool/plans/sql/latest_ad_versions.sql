@@ -1,4 +1,3 @@
-SELECT ad_id, arg_max(advertiser_id, crawled_at) AS advertiser_id, arg_max(category, crawled_at) AS category,
-  arg_max(lang, crawled_at) AS lang, arg_max(title, crawled_at) AS title, arg_max(body, crawled_at) AS body,
-  arg_max(posted_at, crawled_at) AS posted_at, max(crawled_at) AS crawled_at
-FROM ad_posts GROUP BY ad_id
+SELECT ad_id, advertiser_id, category, lang, title, body, posted_at, crawled_at
+FROM ad_posts
+QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY crawled_at DESC) = 1
