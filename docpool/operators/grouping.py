@@ -7,6 +7,8 @@ repeats the current round.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -66,18 +68,14 @@ def _prefix_length(size, threshold: float):
 
 
 def _forest_of_similar(threshold: float):
-    """Verify candidate pairs of a block pair and return spanning-forest edges of the links."""
+    """Verify the candidate pairs of a pack of block pairs; return spanning-forest edges of the links.
+
+    A pack holds many small block pairs (one per token and block pair). They
+    share one union-find, so a pair already linked through an earlier block
+    is not compared again and only forest edges leave the task.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1]
-        diag = len(right) == 0
-        if diag:
-            right = left
-        lids = left["_id"].to_numpy()
-        rids = right["_id"].to_numpy()
-        lsets = [frozenset(s) for s in left["_set"]]
-        rsets = [frozenset(s) for s in right["_set"]]
         parent: dict[int, int] = {}
 
         def find(x):
@@ -87,20 +85,31 @@ def _forest_of_similar(threshold: float):
             return x
 
         src, dst = [], []
-        for i, (a, sa) in enumerate(zip(lids, lsets)):
-            la = len(sa)
-            for j in range(i + 1 if diag else 0, len(rids)):
-                b = rids[j]
-                if a == b:
-                    continue
-                sb = rsets[j]
-                lb = len(sb)
-                if min(la, lb) < threshold * max(la, lb):
-                    continue
-                inter = len(sa & sb)
-                if inter >= threshold * (la + lb - inter):
+        for _, block in pdf.groupby(["_key", "_bi", "_bj"], sort=False):
+            left = block[block["_side"] == 0]
+            right = block[block["_side"] == 1]
+            diag = len(right) == 0
+            if diag:
+                right = left
+            lids = left["_id"].to_numpy()
+            rids = right["_id"].to_numpy()
+            lsets = [frozenset(x) for x in left["_set"]]
+            rsets = lsets if diag else [frozenset(x) for x in right["_set"]]
+            for i, (a, sa) in enumerate(zip(lids, lsets)):
+                la = len(sa)
+                for j in range(i + 1 if diag else 0, len(rids)):
+                    b = rids[j]
+                    if a == b:
+                        continue
+                    sb = rsets[j]
+                    lb = len(sb)
+                    if min(la, lb) < threshold * max(la, lb):
+                        continue
                     ra, rb = find(int(a)), find(int(b))
-                    if ra != rb:
+                    if ra == rb:
+                        continue
+                    inter = len(sa & sb)
+                    if inter >= threshold * (la + lb - inter):
                         parent[max(ra, rb)] = min(ra, rb)
                         src.append(int(a))
                         dst.append(int(b))
@@ -109,19 +118,35 @@ def _forest_of_similar(threshold: float):
     return run
 
 
-def _block_pairs(df: DataFrame, group: str, block_size: int) -> DataFrame:
+def _block_pairs(df: DataFrame, group: str, block_size: int, pack_rows: int) -> DataFrame:
+    """Rows of every block pair under each key, tagged with the pack that verifies them.
+
+    Sets under one key are hashed into blocks of about ``block_size``; each
+    block pair ``(i, j)``, ``i <= j``, gets a copy of both blocks. Block pairs
+    are hashed into packs of about ``pack_rows`` rows, so small keys share a
+    task while memory per task stays bounded.
+    """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_cnt"))
-    df = df.join(sizes, group).withColumn("_nblk", F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(block_size))).cast("int"))
+    # A key held by one set alone can link nothing; dropping it skips most rare tokens.
+    sizes = sizes.where(F.col("_cnt") > 1).withColumn(
+        "_nblk", F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(block_size))).cast("int")
+    )
+    sizes = cut_lineage(sizes)
+    total = sizes.agg(F.sum(F.col("_cnt") * F.col("_nblk"))).first()[0] or 0
+    n_packs = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / pack_rows))
+    df = df.join(sizes, group).withColumnRenamed(group, "_key")
     df = df.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_nblk")).cast("int"))
-    left = df.select(group, "_id", "_set", F.lit(0).alias("_side"), F.col("_blk").alias("_bi"),
+    left = df.select("_key", "_id", "_set", F.lit(0).alias("_side"), F.col("_blk").alias("_bi"),
                      F.explode(F.sequence(F.col("_blk"), F.col("_nblk") - 1)).alias("_bj"))
-    right = df.where(F.col("_blk") > 0).select(group, "_id", "_set", F.lit(1).alias("_side"),
+    right = df.where(F.col("_blk") > 0).select("_key", "_id", "_set", F.lit(1).alias("_side"),
                                                F.explode(F.sequence(F.lit(0), F.col("_blk") - 1)).alias("_bi"), F.col("_blk").alias("_bj"))
-    return left.unionByName(right).where(~((F.col("_side") == 1) & (F.col("_bi") == F.col("_bj"))))
+    rows = left.unionByName(right).where(~((F.col("_side") == 1) & (F.col("_bi") == F.col("_bj"))))
+    return rows.withColumn("_pack", F.pmod(F.xxhash64("_key", "_bi", "_bj"), F.lit(n_packs)))
 
 
 def near_duplicate_groups(
-    sets: DataFrame, id_col: str = "ad_id", set_col: str = "words", threshold: float = 0.9, block_size: int = 512
+    sets: DataFrame, id_col: str = "ad_id", set_col: str = "words", threshold: float = 0.9, block_size: int = 512,
+    pack_rows: int = 8192,
 ) -> DataFrame:
     """Groups of ids whose word sets have Jaccard similarity >= ``threshold``, linked transitively.
 
@@ -148,8 +173,8 @@ def near_duplicate_groups(
         .withColumn("_p", F.slice("_ord", 1, _prefix_length(F.size("_set"), threshold)))
         .select("_id", "_set", F.explode("_p.tok").alias("_tok"))
     )
-    blocks = _block_pairs(prefix, "_tok", block_size)
-    edges = blocks.groupBy("_tok", "_bi", "_bj").applyInPandas(_forest_of_similar(threshold), "src bigint, dst bigint")
+    blocks = _block_pairs(prefix, "_tok", block_size, pack_rows)
+    edges = blocks.groupBy("_pack").applyInPandas(_forest_of_similar(threshold), "src bigint, dst bigint")
     all_edges = edges.unionByName(same_edges)
     return _groups_from_edges(all_edges, id_col)
 
