@@ -85,3 +85,17 @@ def where_computed(df: DataFrame, condition) -> DataFrame:
     barrier = df.withColumn("_computed", F.monotonically_increasing_id())
     # The condition must use the barrier column, or column pruning removes it.
     return barrier.where(condition & (F.col("_computed") >= 0)).drop("_computed")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which then runs all the text work alone. Such a scan is redistributed
+    round-robin over every core; a large scan already has more partitions
+    than cores and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docpool.runtime import spread_small_scan
+
 
 def select_corpus(df: DataFrame, id_col: str = "ad_id", text_col: str = "body") -> DataFrame:
     """Project the id and text columns; a column the table lacks is an error."""
@@ -17,7 +19,7 @@ def read_parquet_corpus(
     spark: SparkSession, path: str, id_col: str = "ad_id", text_col: str = "body"
 ) -> DataFrame:
     """Scan a Parquet corpus, reading only the id and text columns."""
-    return select_corpus(spark.read.parquet(path), id_col, text_col)
+    return spread_small_scan(select_corpus(spark.read.parquet(path), id_col, text_col))
 
 
 def write_result(df: DataFrame, path: str | None) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docpool.runtime import spread_small_scan
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` of ``data_dir``, spread over all cores when its scan is small."""
+    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
