@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpool.functions import vectors as V
+from docpool.operators.terms import index_in_order
 from docpool.runtime import cut_lineage, where_computed
 
 # ---------------------------------------------------------------------------
@@ -73,7 +74,15 @@ def _forest_of_similar(threshold: float):
     A pack holds many small block pairs (one per token and block pair). They
     share one union-find, so a pair already linked through an earlier block
     is not compared again and only forest edges leave the task.
+
+    Before any set is compared, numpy masks drop pairs that fail the length
+    filter or the positional filter: if the block's token sits at position
+    ``i`` of ``x`` and ``j`` of ``y``, and it is the first token they share,
+    their overlap is at most ``1 + min(|x| - i - 1, |y| - j - 1)``. A similar
+    pair meets under its first shared token, where that bound holds, so the
+    filters drop no similar pair.
     """
+    share = threshold / (1.0 + threshold)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         parent: dict[int, int] = {}
@@ -84,35 +93,54 @@ def _forest_of_similar(threshold: float):
                 x = parent[x]
             return x
 
+        sets: dict[int, frozenset] = {}
+
+        def set_of(i, arr):
+            got = sets.get(i)
+            if got is None:
+                got = sets[i] = frozenset(arr.tolist())
+            return got
+
         src, dst = [], []
-        for _, block in pdf.groupby(["_key", "_bi", "_bj"], sort=False):
-            left = block[block["_side"] == 0]
-            right = block[block["_side"] == 1]
-            diag = len(right) == 0
+        if len(pdf) == 0:
+            return pd.DataFrame({"src": pd.Series(src, dtype="int64"), "dst": pd.Series(dst, dtype="int64")})
+        # Sort the pack once by block pair, left rows first, and walk it by offsets.
+        block_no = pdf.groupby(["_key", "_bi", "_bj"], sort=False).ngroup().to_numpy()
+        side = pdf["_side"].to_numpy()
+        order = np.lexsort((side, block_no))
+        block_no, side = block_no[order], side[order]
+        ids = pdf["_id"].to_numpy()[order]
+        arrs = pdf["_set"].to_numpy()[order]
+        sizes = np.fromiter((len(x) for x in arrs), dtype=np.float64, count=len(arrs))
+        pos = pdf["_pos"].to_numpy(dtype=np.float64)[order]
+        on_diagonal = (pdf["_bi"].to_numpy() == pdf["_bj"].to_numpy())[order]
+        starts = np.flatnonzero(np.r_[True, block_no[1:] != block_no[:-1]])
+        ends = np.r_[starts[1:], len(block_no)]
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            mid = lo + int(np.searchsorted(side[lo:hi], 1))
+            diag = bool(on_diagonal[lo])
+            if hi - lo < 2 or (not diag and (mid == lo or mid == hi)):
+                continue
+            r_lo, r_hi = (lo, hi) if diag else (mid, hi)
+            lids, rids = ids[lo:mid], ids[r_lo:r_hi]
+            a_sz, b_sz = sizes[lo:mid, None], sizes[None, r_lo:r_hi]
+            length_ok = np.minimum(a_sz, b_sz) >= threshold * np.maximum(a_sz, b_sz) - 1e-9
+            bound = 1.0 + np.minimum(a_sz - pos[lo:mid, None] - 1.0, b_sz - pos[None, r_lo:r_hi] - 1.0)
+            mask = length_ok & (bound >= share * (a_sz + b_sz) - 1e-9) & (lids[:, None] != rids[None, :])
             if diag:
-                right = left
-            lids = left["_id"].to_numpy()
-            rids = right["_id"].to_numpy()
-            lsets = [frozenset(x) for x in left["_set"]]
-            rsets = lsets if diag else [frozenset(x) for x in right["_set"]]
-            for i, (a, sa) in enumerate(zip(lids, lsets)):
-                la = len(sa)
-                for j in range(i + 1 if diag else 0, len(rids)):
-                    b = rids[j]
-                    if a == b:
-                        continue
-                    sb = rsets[j]
-                    lb = len(sb)
-                    if min(la, lb) < threshold * max(la, lb):
-                        continue
-                    ra, rb = find(int(a)), find(int(b))
-                    if ra == rb:
-                        continue
-                    inter = len(sa & sb)
-                    if inter >= threshold * (la + lb - inter):
-                        parent[max(ra, rb)] = min(ra, rb)
-                        src.append(int(a))
-                        dst.append(int(b))
+                mask = np.triu(mask, k=1)
+            li, ri = np.nonzero(mask)
+            for i, j in zip(li.tolist(), ri.tolist()):
+                a, b = int(lids[i]), int(rids[j])
+                ra, rb = find(a), find(b)
+                if ra == rb:
+                    continue
+                sa, sb = set_of(a, arrs[lo + i]), set_of(b, arrs[r_lo + j])
+                inter = len(sa & sb)
+                if inter >= threshold * (len(sa) + len(sb) - inter):
+                    parent[max(ra, rb)] = min(ra, rb)
+                    src.append(a)
+                    dst.append(b)
         return pd.DataFrame({"src": pd.Series(src, dtype="int64"), "dst": pd.Series(dst, dtype="int64")})
 
     return run
@@ -136,9 +164,9 @@ def _block_pairs(df: DataFrame, group: str, block_size: int, pack_rows: int) ->
     n_packs = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / pack_rows))
     df = df.join(sizes, group).withColumnRenamed(group, "_key")
     df = df.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_nblk")).cast("int"))
-    left = df.select("_key", "_id", "_set", F.lit(0).alias("_side"), F.col("_blk").alias("_bi"),
+    left = df.select("_key", "_id", "_set", "_pos", F.lit(0).alias("_side"), F.col("_blk").alias("_bi"),
                      F.explode(F.sequence(F.col("_blk"), F.col("_nblk") - 1)).alias("_bj"))
-    right = df.where(F.col("_blk") > 0).select("_key", "_id", "_set", F.lit(1).alias("_side"),
+    right = df.where(F.col("_blk") > 0).select("_key", "_id", "_set", "_pos", F.lit(1).alias("_side"),
                                                F.explode(F.sequence(F.lit(0), F.col("_blk") - 1)).alias("_bi"), F.col("_blk").alias("_bj"))
     rows = left.unionByName(right).where(~((F.col("_side") == 1) & (F.col("_bi") == F.col("_bj"))))
     return rows.withColumn("_pack", F.pmod(F.xxhash64("_key", "_bi", "_bj"), F.lit(n_packs)))
@@ -150,7 +178,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Groups of ids whose word sets have Jaccard similarity >= ``threshold``, linked transitively.
 
-    Exact: tokens are ordered globally by document frequency (rarest first),
+    Exact: tokens are numbered globally by document frequency (rarest first),
     each set sends its prefix tokens as join keys, and the sets meeting
     under one token are compared in bounded blocks. Only the edges of a
     spanning forest leave each block, so families of near-copies do not
@@ -165,13 +193,15 @@ def near_duplicate_groups(
     same_edges = same.join(reps, "_d").where(F.col("_id") != F.col("_rep")).select(F.col("_id").alias("src"), F.col("_rep").alias("dst"))
     distinct_sets = s.join(reps.select(F.col("_rep").alias("_id")), "_id", "left_semi")
     token_df = distinct_sets.select(F.explode("_set").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = distinct_sets.select("_id", F.explode("_set").alias("tok")).join(token_df, "tok")
+    # Tokens are numbered in the global order, rarest first, so a set becomes a sorted
+    # array of integers: its prefix is a slice, and verification compares integers.
+    token_ids = index_in_order(token_df, [F.asc("df"), F.asc("tok")], "tid").select("tok", "tid")
+    ranked = distinct_sets.select("_id", F.explode("_set").alias("tok")).join(token_ids, "tok")
     prefix = (
         ranked.groupBy("_id")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_ord"))
-        .join(distinct_sets, "_id")
-        .withColumn("_p", F.slice("_ord", 1, _prefix_length(F.size("_set"), threshold)))
-        .select("_id", "_set", F.explode("_p.tok").alias("_tok"))
+        .agg(F.array_sort(F.collect_list("tid")).alias("_set"))
+        .withColumn("_p", F.slice("_set", 1, _prefix_length(F.size("_set"), threshold)))
+        .select("_id", "_set", F.posexplode("_p").alias("_pos", "_tok"))
     )
     blocks = _block_pairs(prefix, "_tok", block_size, pack_rows)
     edges = blocks.groupBy("_pack").applyInPandas(_forest_of_similar(threshold), "src bigint, dst bigint")
