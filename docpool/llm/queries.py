@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docpool.llm.decontamination import find_benchmark_text
 from docpool.llm.labels import held_out, labelled_sample
 from docpool.llm.mixing import mix_to_targets, text_kind
+from docpool.llm.near_duplicates import near_duplicate_components
 from docpool.llm.pseudonyms import pseudonymize
 from docpool.llm.quality import fit_quality, score_quality
 from docpool.llm.sharding import shard_rows
@@ -60,6 +61,12 @@ def personal_data_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, judged on runs of four words, and whether it is kept."""
+    groups = near_duplicate_components(table(spark, data_dir, "documents"), shingle=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is text of the benchmark, and of which items."""
     found = find_benchmark_text(table(spark, data_dir, "documents").select("doc_id", "text"),

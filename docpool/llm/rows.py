@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docpool.runtime import fresh_path
+
 
 def texts(batch: pa.RecordBatch, name: str) -> Iterator[bytes]:
     """The column's texts as UTF-8 bytes, one at a time; null counts as empty."""
@@ -52,3 +54,13 @@ def replace_column(df: DataFrame, name: str, value) -> DataFrame:
     """``df`` with ``name`` last, in place of any column that differs only in case."""
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() != name.lower()]
     return df.select(*kept, value.alias(name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a compressed table into the shared work folder and read back.
+
+    Serves as a lineage cut for wide rows such as texts.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
