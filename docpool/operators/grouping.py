@@ -1,8 +1,8 @@
 """Clustering and grouping of ads: k-means over vectors, near-duplicate groups over word sets.
 
-Connected components use min-label propagation with each round cut from the
-lineage by a checkpoint in the shared folder, so a lost executor only
-repeats the current round.
+Each round of the connected components is cut from the lineage by a
+checkpoint in the shared folder, so a lost executor only repeats the current
+round.
 """
 
 from __future__ import annotations
@@ -23,30 +23,48 @@ from docpool.runtime import cut_lineage, where_computed
 # ---------------------------------------------------------------------------
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: the smallest node id reachable from each node of ``edges``.
 
-    Each round joins every edge to the current labels and keeps, per node,
-    the least label seen; rounds stop when no label changes.
+    Alternates two steps until the links no longer change: every node hands
+    its larger neighbours, then its smaller ones, to the smallest neighbour it
+    knows. Paths shrink by half or more each time, so the number of rounds
+    grows with the logarithm of the longest path. A node linked only with
+    itself is its own component.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(
-        both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
+    nodes = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy("b").agg(F.min("label").alias("cand"))
-        new = labels.join(pushed.withColumnRenamed("b", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_chg")
+    alone = nodes.where(F.col("a") == F.col("b")).select("a", "b")
+    links = cut_lineage(
+        nodes.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        upper = (
+            links.select(F.col("b").alias("n"), F.col("a").alias("larger"))
+            .join(least.withColumnRenamed("a", "n"), "n")
+            .select(F.col("larger").alias("a"), F.col("m").alias("b")).distinct()
         )
-        new = cut_lineage(new)
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
+        lowest = upper.groupBy("a").agg(F.min("b").alias("m"))
+        lower = upper.join(lowest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = cut_lineage(lower.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct())
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    roots = links.select(F.col("b").alias("a"), "b").unionByName(alone)
+    return (
+        links.unionByName(roots).groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Number of links and an order-free digest of them."""
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return row[0], row[1] or 0
 
 
 def _groups_from_edges(edges: DataFrame, id_col: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from docpool.operators.grouping import approx_near_duplicate_groups, near_duplicate_groups
+from docpool.operators.grouping import approx_near_duplicate_groups, connected_components, near_duplicate_groups
 
 
 def _sets():
@@ -83,3 +83,14 @@ def test_approximate_groups_keep_their_error_bounds(spark):
     # Every exact group member with at least 20 distinct words is listed.
     exact = _brute_force(rows, 0.9)
     assert all(i in approx for i in exact if len(set(sets[i])) >= 20)
+
+
+def test_components_of_a_long_path_stay_whole(spark):
+    n = 300
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1002), (1002, 1001), (7000, 7000)], "src long, dst long")
+    got = dict(connected_components(edges).collect())
+    assert got == {**dict.fromkeys(range(n + 1), 0), **dict.fromkeys((1000, 1001, 1002), 1000), 7000: 7000}
+
+
+def test_components_without_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
