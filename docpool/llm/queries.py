@@ -9,8 +9,11 @@ from docpool.llm.decontamination import find_benchmark_text
 from docpool.llm.labels import held_out, labelled_sample
 from docpool.llm.mixing import mix_to_targets, text_kind
 from docpool.llm.near_duplicates import near_duplicate_components
+from docpool.llm.nearest import nearest_vectors
 from docpool.llm.pseudonyms import pseudonymize
 from docpool.llm.quality import fit_quality, score_quality
+from docpool.llm.repeated_bytes import remove_repeated_bytes
+from docpool.llm.repeated_words import remove_repeated_words
 from docpool.llm.sharding import shard_rows
 from docpool.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -56,6 +59,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the byte strings that earlier documents have."""
+    left = remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the word sequences that earlier documents have."""
+    left = remove_repeated_words(table(spark, data_dir, "documents"))
+    kept = F.sha2(F.col("kept_text").cast("binary"), 256)
+    return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
 def personal_data_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
     return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"))
