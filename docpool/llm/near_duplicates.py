@@ -11,10 +11,14 @@ batch, and a pair is dropped once the posterior probability that its
 similarity reaches the threshold falls below ``MISS``. What survives is
 compared on the full sets.
 
-A bucket is never expanded into all its pairs at first: each member meets one
-leader, and members that prove similar become one component. That is repeated
-with other leaders. Only buckets that still hold several components are then
-compared in full, in blocks of bounded size and between components alone.
+Signatures can't tell a similarity of 0.7 from 0.8 for sure. Where very many
+documents are that close, parity bits of the sets give a lower bound for the
+number of shingles that two sets don't share, which drops no similar pair.
+
+A bucket is not expanded into all its pairs. Each member first meets one leader,
+and those that prove similar become one component. Only buckets that still hold
+several components are then compared in full, in blocks of bounded size and
+between components alone.
 """
 
 from __future__ import annotations
@@ -37,7 +41,6 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BATCH = 16
 MISS = 1e-6
-LEADER_ROUNDS = 3
 BLOCK = 512
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -62,13 +65,20 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least.astype(np.uint64)).astype(np.uint16).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """2048 bits, each telling whether an odd number of shingles falls on it, as 32 numbers."""
+    counts = np.bincount((shingles & np.uint64(2047)).astype(np.int64), minlength=2048)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(length: int):
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
-                        ("set_b", pa.int64()), ("signature", pa.list_(pa.int64()))])
+                        ("set_b", pa.int64()), ("signature", pa.list_(pa.int64())),
+                        ("parities", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, counts, first, second, signatures = batch.column(0), [], [], [], []
+            ids, counts, first, second, signatures, parities = batch.column(0), [], [], [], [], []
             for text in texts(batch, batch.schema.names[1]):
                 words = word_hashes(text.lower())
                 found = np.unique(sequence_hashes(words, min(length, len(words)) or 1))
@@ -76,9 +86,11 @@ def _sketch(length: int):
                 first.append(int(found.sum(dtype=np.uint64).astype(np.int64)))
                 second.append(int(mix(found).sum(dtype=np.uint64).astype(np.int64)))
                 signatures.append(_signature(found) if len(found) else None)
+                parities.append(_parities(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(counts, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()), pa.array(signatures, schema.field("signature").type)],
+                 pa.array(second, pa.int64()), pa.array(signatures, schema.field("signature").type),
+                 pa.array(parities, schema.field("parities").type)],
                 schema=schema)
 
     return run
@@ -154,6 +166,8 @@ def _compare_blocks(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, parts, bands, side = (table[c].to_numpy() for c in ("id", "component", "band", "side"))
         signature = _matrix(table["signature"].combine_chunks())
+        parities = table["parities"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 32)
+        sizes = table["n_shingles"].to_numpy()
         keys = signature.view(np.uint64)
         left = np.flatnonzero(side <= 1)
         right = np.flatnonzero(side >= 1)
@@ -164,6 +178,9 @@ def _compare_blocks(percent: int):
             # A pair that shares several bands is compared in the first one only.
             js = js[(keys[js] == keys[i]).argmax(axis=1) == bands[i]]
             js = js[_may_reach(signature[js], np.broadcast_to(signature[i], (len(js), HASHES)), percent)]
+            # Each bit that differs stands for a shingle in one set only; similar sets have few of those.
+            apart = np.bitwise_count(parities[js] ^ parities[i]).sum(axis=1, dtype=np.int64)
+            js = js[apart * (100 + percent) <= (100 - percent) * (sizes[js] + sizes[i])]
             a.append(np.maximum(ids[js], ids[i]))
             b.append(np.minimum(ids[js], ids[i]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -184,12 +201,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text: str
     """
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     sketches = cut_lineage(source.mapInArrow(
-        _sketch(shingle), "id long, n_shingles long, set_a long, set_b long, signature array<long>"))
+        _sketch(shingle), "id long, n_shingles long, set_a long, set_b long, "
+        "signature array<long>, parities array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     usable = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     classes = usable.groupBy(*same).agg(F.min("id").alias("class"))
     members = cut_lineage(
-        usable.join(classes, same).where(F.col("id") == F.col("class")).select("id", "signature").distinct())
+        usable.join(classes, same).where(F.col("id") == F.col("class")).select(
+            "id", "n_shingles", "signature", "parities").distinct())
     links = _similar_classes(source, members, percent, shingle)
     groups = connected_components(links, "a", "b")
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
@@ -222,24 +241,12 @@ def _similar_classes(source: DataFrame, members: DataFrame, percent: int, shingl
         )
         return both.mapInArrow(_confirm(percent, shingle), "a long, b long")
 
-    links = None
-    parts = buckets.withColumn("component", F.col("id"))
-    for turn in range(LEADER_ROUNDS):
-        order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        leaders = parts.groupBy("band", "key").agg(
-            F.min_by(F.struct("id", "component"), order).alias("leader"))
-        pairs = (
-            parts.join(leaders, ["band", "key"]).where(F.col("component") != F.col("leader.component"))
-            .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
-        )
-        new = cut_lineage(verified(pairs))
-        links = new if links is None else links.unionByName(new)
-        parts = _open_buckets(buckets, links)
-        if parts.isEmpty():
-            return links
-    rest = _block_pairs(parts.join(members, "id"))
+    leaders = buckets.groupBy("band", "key").agg(F.min("id").alias("b"))
+    pairs = buckets.join(leaders, ["band", "key"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    links = cut_lineage(verified(pairs))
+    rest = _block_pairs(_open_buckets(buckets, links).join(members, "id"))
     found = rest.groupBy("band", "key", "i", "j").applyInArrow(_compare_blocks(percent), "a long, b long")
-    return links.unionByName(confirmed(found.distinct()))
+    return links.unionByName(cut_lineage(confirmed(found.distinct())))
 
 
 def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
@@ -259,5 +266,5 @@ def _block_pairs(parts: DataFrame) -> DataFrame:
     spread = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return spread.select(
         "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "id", "component", "signature",
+        "id", "component", "n_shingles", "signature", "parities",
         F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0).otherwise(2).alias("side"))
