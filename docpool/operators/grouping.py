@@ -26,22 +26,18 @@ from docpool.runtime import cut_lineage, where_computed
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: the smallest node id reachable from each node of ``edges``.
 
-    Alternates two steps until the links no longer change: every node hands
-    its larger neighbours, then its smaller ones, to the smallest neighbour it
-    knows. Paths shrink by half or more each time, so the number of rounds
+    Alternates two steps until all links lead straight to a component's smallest
+    node: every node hands its larger neighbours, then its smaller ones, to the
+    smallest neighbour it knows. Paths shrink by half or more each time, so the number of rounds
     grows with the logarithm of the longest path. A node linked only with
     itself is its own component.
     """
-    nodes = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
+    pairs = cut_lineage(
+        edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct()
     )
-    alone = nodes.where(F.col("a") == F.col("b")).select("a", "b")
-    links = cut_lineage(
-        nodes.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    state = _fingerprint(links)
-    while state[0]:
+    links = pairs.where(F.col("a") != F.col("b"))
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
         upper = (
@@ -52,19 +48,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         lowest = upper.groupBy("a").agg(F.min("b").alias("m"))
         lower = upper.join(lowest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = cut_lineage(lower.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct())
-        before, state = state, _fingerprint(links)
-        if state == before:
-            break
-    roots = links.select(F.col("b").alias("a"), "b").unionByName(alone)
     return (
-        links.unionByName(roots).groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
+        links.unionByName(links.select(F.col("b").alias("a"), "b")).unionByName(pairs.where(F.col("a") == F.col("b")))
+        .groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
     )
 
 
-def _fingerprint(links: DataFrame) -> tuple[int, int]:
-    """Number of links and an order-free digest of them."""
-    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return row[0], row[1] or 0
+def _are_stars(links: DataFrame) -> bool:
+    """True if every node is linked to one smaller node at most, and no such node to a smaller one still."""
+    ends = links.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").isEmpty()
 
 
 def _groups_from_edges(edges: DataFrame, id_col: str) -> DataFrame:
