@@ -18,7 +18,7 @@ PUNCTUATION_PATTERN = r"\p{P}"
 # Java's \s: space, \t, \n, \x0B, \f, \r.
 WHITESPACE_PATTERN = r"\s"
 # A token made of ASCII digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # The token that replaces a masked number.
 NUMBER_TOKEN = "NUM"
 

@@ -311,4 +311,6 @@ def kmeans_fixed_point(
         centers = new_centers
         if stable:
             break
+    else:
+        raise RuntimeError(f"k-means found no fixed point within {max_rounds} rounds")
     return assigned.select(F.col("_id").alias(id_col), F.col("cluster").cast("int"), "distance")

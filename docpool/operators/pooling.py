@@ -341,10 +341,12 @@ def weighted_vector_sum(
         is_used = is_used & used
     w = F.lit(1.0) if weight is None else weight.cast("double")
     base = df.select(*keys, F.when(is_used, v).alias("_v"), F.when(is_used, w).alias("_wt"))
+    # The size of null is -1 when ANSI mode is off.
+    length = F.when(F.col("_v").isNotNull(), F.size("_v"))
     stats = base.groupBy(*keys).agg(
         F.count("_v").alias(count_name),
-        F.min(F.size("_v")).alias("_lo"),
-        F.max(F.size("_v")).alias("_hi"),
+        F.min(length).alias("_lo"),
+        F.max(length).alias("_hi"),
     )
     # Referenced by the output, so the check runs for every group.
     stats = stats.withColumn(

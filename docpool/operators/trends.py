@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,13 +139,16 @@ def approx_distinct_terms(words_df: DataFrame, group_col: str = "category", rsd:
     )
 
 
-def approx_top_terms(words_df: DataFrame, min_share: float = 0.0015, max_items: int = 1000, tracked: int = 16384) -> DataFrame:
+def approx_top_terms(words_df: DataFrame, min_share: float = 0.0015, tracked: int = 16384) -> DataFrame:
     """Heavy-hitter terms from one pass of a mergeable frequent-items sketch.
 
     With ``tracked`` counters the count error stays near ``3.5 / tracked`` of
     all words; terms whose estimate reaches ``min_share`` of all words are
-    returned.
+    returned. A share within twice that error is refused, as terms could be lost.
     """
+    if min_share < 7 / tracked:
+        raise ValueError(f"a share of {min_share} needs more than {tracked} counters")
+    max_items = min(tracked, math.ceil(2 / min_share))
     words = F.explode_outer(F.coalesce("words", F.array().cast("array<string>"))).alias("term")
     ex = words_df.select(words)
     agg = ex.agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from docpool.runtime import read_if_present
 
 
 def latest_by_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
@@ -43,11 +44,8 @@ class VersionedTable:
         self.schema = schema
 
     def _stored(self, exclude_batch: str | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            empty = StructType(self.schema.fields + [StructField("batch", StringType(), True)])
-            return self.spark.createDataFrame([], empty)
+        with_batch = StructType(self.schema.fields + [StructField("batch", StringType(), True)])
+        df = read_if_present(self.spark, self.path, with_batch)
         if exclude_batch is not None:
             df = df.where(F.col("batch") != F.lit(self._folder(exclude_batch)))
         return df

@@ -85,7 +85,9 @@ def read_json_corpus(spark, data_dir):
 
 
 def parse_ad_dump(spark, data_dir):
-    return J.parse_ad_dump(read_table(spark, data_dir, "raw_ad_lines"))
+    lines = read_table(spark, data_dir, "raw_ad_lines")
+    C.write_result(J.bad_json_lines(lines), fresh_path(spark, "bad-lines"))
+    return J.parse_ad_dump(lines)
 
 
 def bad_json_lines(spark, data_dir):
@@ -331,6 +333,8 @@ def _candidate_vectors(spark, data_dir):
     from docpool.operators.similarity import latest_vectors
 
     v = read_table(spark, data_dir, "ad_vectors")
+    # A later row without a usable vector does not hide an earlier one.
+    v = v.where(F.col("vec").isNotNull() & F.exists("vec", lambda x: x != 0.0))
     return latest_vectors(v, ["ad_id", "model_version"])
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Largest lookup table, in bytes, that is shipped whole to every executor.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -45,6 +47,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows at ``path``, or no rows if nothing was ever written there.
+
+    Any other problem, such as a missing permission, is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,

@@ -27,8 +27,14 @@ def _variant(line: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line parses as JSON and its top-level value is an object."""
-    return F.coalesce(F.schema_of_variant(_variant(line)).startswith("OBJECT<"), F.lit(False))
+    """True when the whole line is one JSON object, whatever its keys.
+
+    A parser stops after the first value, so trailing text shows only when the
+    line stands inside an array and inside an object, both of which must close.
+    """
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    held = F.from_json(F.concat(F.lit('{"r":'), line, F.lit("}")), "r map<string,string>")
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & held["r"].isNotNull(), F.lit(False))
 
 
 def _field_type(v: Column, key: str) -> Column:
@@ -40,11 +46,14 @@ def _as_text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
 
+def _or_first(v: Column, value: Column, line_col: str, key: str) -> Column:
+    """``value``, or in an object with repeated keys the key's first value."""
+    return F.when(v.isNull(), F.get_json_object(F.col(line_col), f"$.{key}")).otherwise(value)
+
+
 def json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are one complete JSON object, with the parsed value in ``_v``."""
-    return lines.withColumn("_v", _variant(F.col(line_col))).where(
-        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False))
-    )
+    """Lines that are one complete JSON object, with the parsed value in ``_v`` (null if a key repeats)."""
+    return lines.where(is_json_object(F.col(line_col))).withColumn("_v", _variant(F.col(line_col)))
 
 
 def bad_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -64,13 +73,13 @@ def read_json_corpus(
     objs = json_objects(lines, line_col)
     v = F.col("_v")
     return objs.select(
-        _as_text(v, id_key).alias(id_key),
-        F.when(_field_type(v, text_key) == "STRING", _as_text(v, text_key)).alias(text_key),
+        _or_first(v, _as_text(v, id_key), line_col, id_key).alias(id_key),
+        _or_first(v, F.when(_field_type(v, text_key) == "STRING", _as_text(v, text_key)), line_col, text_key).alias(text_key),
     )
 
 
 def _digits_to_long(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
 def _integer_key(v: Column, parsed: Column, key: str) -> Column:

@@ -23,6 +23,7 @@ from docpool.operators import pooling as P
 from docpool.operators import preprocess as PP
 from docpool.operators import terms as TM
 from docpool.operators.versions import VersionedTable
+from docpool.runtime import read_if_present
 from docpool.sources import json_dump as J
 
 
@@ -68,10 +69,7 @@ def append_per_batch(transform: Callable[[DataFrame], DataFrame], output: str) -
 
 def read_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """All rows appended by a per-batch stream (without the batch column)."""
-    try:
-        return spark.read.parquet(output).select(*[f.name for f in schema.fields])
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_present(spark, output, schema).select(*[f.name for f in schema.fields])
 
 
 # --- stateless streams ----------------------------------------------------
