@@ -22,8 +22,7 @@ ROW_BYTES = 1000
 
 def token_count(text: Column) -> Column:
     """Number of stretches without white space; 0 for null."""
-    stretches = F.size(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "))
-    return F.when(F.trim(text) == "", 0).otherwise(F.coalesce(stretches, F.lit(0))).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def text_kind(text: Column) -> Column:
