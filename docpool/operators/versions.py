@@ -33,7 +33,8 @@ class VersionedTable:
     per key, the row with the greatest version. Merging the same batch again
     rewrites its own folder with the same rows, so a retried or replayed
     batch changes nothing, and the final table does not depend on how rows
-    were split into batches or in which order they came.
+    were split into batches or in which order they came. Different batches
+    need different ids for as long as the table exists.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, version_col: str, schema: StructType):

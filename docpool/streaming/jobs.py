@@ -2,9 +2,11 @@
 
 Every job applies the batch operator to each micro-batch inside
 ``foreachBatch`` and writes the batch's output to its own folder,
-``<output>/batch=b<epoch>``, in overwrite mode. After a stop, Structured
-Streaming replays the last uncommitted epoch under the same id, which
-rewrites the same folder, so no row is lost or repeated. Stateful jobs keep
+``<output>/batch=b<query id>-<epoch>``, in overwrite mode. The query id is
+stored in the checkpoint. After a stop, Structured Streaming replays the last
+uncommitted epoch under the same ids, which rewrites the same folder, so no
+row is lost or repeated. A stream with a new checkpoint has a new id and adds
+to what is there. Stateful jobs keep
 their state in Spark's state store under the checkpoint location, or write
 per-batch partial aggregates that readers combine.
 """
@@ -39,30 +41,42 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _batch_folder(path: str, epoch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch=b{epoch_id}"
+def _query_id(batch: DataFrame) -> str:
+    """Id of the stream that ``batch`` belongs to; it outlives restarts from the same checkpoint."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("not called from a running stream")
+    return found
+
+
+def _batch_folder(path: str, batch_id: str) -> str:
+    return f"{path.rstrip('/')}/batch=b{batch_id}"
 
 
 def run_per_batch(
     stream: DataFrame,
-    fn: Callable[[DataFrame, int], None],
+    fn: Callable[[DataFrame, str], None],
     checkpoint: str,
     name: str,
     available_now: bool = True,
 ):
-    """Start ``fn(batch_df, epoch_id)`` for every micro-batch; wait for the input to drain."""
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+    """Start ``fn(batch_df, batch_id)`` for every micro-batch; wait for the input to drain."""
+
+    def body(batch: DataFrame, epoch_id: int) -> None:
+        fn(batch, f"{_query_id(batch)}-{epoch_id}")
+
+    writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint).queryName(name)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def append_per_batch(transform: Callable[[DataFrame], DataFrame], output: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` body that writes ``transform(batch)`` to the epoch's own folder."""
+def append_per_batch(transform: Callable[[DataFrame], DataFrame], output: str) -> Callable[[DataFrame, str], None]:
+    """A body for :func:`run_per_batch` that writes ``transform(batch)`` to the batch's own folder."""
 
-    def body(batch: DataFrame, epoch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(_batch_folder(output, epoch_id))
+    def body(batch: DataFrame, batch_id: str) -> None:
+        transform(batch).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
 
     return body
 
@@ -127,10 +141,10 @@ def stream_tfidf_hashed_fixed_idf(stream: DataFrame, idf: TM.HashedIdf, output:
 def stream_convert_json_corpus(stream: DataFrame, corpus: str, quarantine: str, checkpoint: str) -> None:
     """Append parsed ``(ad_id, body)`` rows to the corpus and bad lines to the quarantine."""
 
-    def body(batch: DataFrame, epoch_id: int) -> None:
+    def body(batch: DataFrame, batch_id: str) -> None:
         batch = batch.persist()
-        J.read_json_corpus(batch).write.mode("overwrite").parquet(_batch_folder(corpus, epoch_id))
-        J.bad_json_lines(batch).write.mode("overwrite").parquet(_batch_folder(quarantine, epoch_id))
+        J.read_json_corpus(batch).write.mode("overwrite").parquet(_batch_folder(corpus, batch_id))
+        J.bad_json_lines(batch).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
         batch.unpersist()
 
     run_per_batch(stream, body, checkpoint, "stream_convert_json_corpus")
@@ -142,7 +156,8 @@ def stream_convert_json_corpus(stream: DataFrame, corpus: str, quarantine: str,
 def stream_term_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
     """Keep running ``(term, total, df)`` in the state store; each epoch writes its updated terms.
 
-    Readers take, per term, the row of the latest epoch (:func:`read_term_totals`).
+    Readers take, per term and query, the row of the latest epoch and add up the
+    queries, each of which counted its own input (:func:`read_term_totals`).
     """
     words = PP.scoring_words(stream)
     counted = with_value_counts(words, "words", "_tc", "term")
@@ -154,9 +169,9 @@ def stream_term_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
     )
 
     def body(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            _batch_folder(output, epoch_id)
-        )
+        query = _query_id(batch)
+        marked = batch.select("*", F.lit(query).alias("query"), F.lit(epoch_id).cast("bigint").alias("epoch"))
+        marked.write.mode("overwrite").parquet(_batch_folder(output, f"{query}-{epoch_id}"))
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -168,10 +183,10 @@ def stream_term_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def read_term_totals(spark: SparkSession, output: str) -> DataFrame:
-    from docpool.operators.versions import latest_by_key
-
-    stored = spark.read.parquet(output).select("term", "total", "df", "epoch")
-    return latest_by_key(stored, "term", "epoch").select("term", "total", "df")
+    latest = spark.read.parquet(output).groupBy("query", "term").agg(
+        F.max_by("total", "epoch").alias("total"), F.max_by("df", "epoch").alias("df")
+    )
+    return latest.groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
 
 
 def stream_daily_posting_counts(stream: DataFrame, output: str, checkpoint: str) -> None:
@@ -202,8 +217,8 @@ def read_daily_posting_counts(spark: SparkSession, output: str) -> DataFrame:
 def stream_upsert_ad_embeddings(stream: DataFrame, table: VersionedTable, dictionary: P.Dictionary, checkpoint: str) -> None:
     """Merge every micro-batch into the keyed embeddings table; older crawls never win."""
 
-    def body(batch: DataFrame, epoch_id: int) -> None:
-        merge_ad_embeddings(table, batch, dictionary, epoch_id)
+    def body(batch: DataFrame, batch_id: str) -> None:
+        merge_ad_embeddings(table, batch, dictionary, batch_id)
 
     run_per_batch(stream, body, checkpoint, "stream_upsert_ad_embeddings")
 
