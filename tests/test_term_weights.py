@@ -78,3 +78,24 @@ def test_mean_vectors_count_unknown_words(spark, ads):
     assert [i for i, _ in got] == [i for i, _ in sorted(want)]
     for (_, a), (_, b) in zip(got, sorted(want)):
         assert a == pytest.approx(b)
+
+
+@pytest.mark.parametrize("hashed", [True, False])
+def test_weighted_vectors(spark, ads, hashed):
+    """Every occurrence adds weight times vector; the sum of the row's distinct weights divides."""
+    known = {"boat": [1.0, -2.0], "red": [0.5, 4.0], "lamp": [3.0, 0.0]}
+    dictionary = P.load_dictionary(spark.createDataFrame(list(known.items()), "word string, vector array<double>"))
+    if hashed:
+        name = {r.term: r.idx for r in TM.hashed_term_index(ads, num_features=SPACE).collect()}.get
+        found = P.embed_tfidf_hashed(ads, dictionary, TM.fit_hashed_idf(ads, num_features=SPACE))
+    else:
+        name, found = str, P.embed_tfidf_vocab(ads, dictionary, TM.fit_vocabulary(ads))
+    idf, want = idf_of(name), []
+    for ad, words in ADS:
+        words = words or []
+        share = {n: c / len(words) * idf(n) for n, c in Counter(map(name, words)).items()}
+        sums = [sum(share[name(w)] * known.get(w, [0, 0])[d] for w in words) for d in (0, 1)]
+        want.append((ad, [s / (sum(share.values()) or 1) for s in sums]))
+    got = sorted((r.ad_id, r.vec) for r in found.collect())
+    for (a, vec), (b, other) in zip(got, sorted(want), strict=True):
+        assert a == b and vec == pytest.approx(other)
