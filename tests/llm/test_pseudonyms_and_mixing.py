@@ -74,6 +74,19 @@ def test_kept_tokens_reach_the_target_marginals(spark):
             assert kept[value] / sum(kept.values()) == pytest.approx(share**0.7 / total, abs=0.015)
 
 
+def test_a_tiny_source_does_not_thin_a_large_one(spark, caplog):
+    large = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(1000)).alias("text"),
+                                       F.lit("web").alias("source"), F.when(F.col("id") % 4 == 0, "fr").otherwise("en").alias("lang"))
+    docs = large.union(spark.createDataFrame([(-1, "", "tiny", "en")], large.schema))
+    mixed = mix_to_targets(docs, "text", "doc_id", {"source": F.col("source"), "lang": F.col("lang")}, budget=0.5)
+    kept = {(r.source, r.lang): r["count"] for r in mixed.where("kept").groupBy("source", "lang").count().collect()}
+    assert kept["tiny", "en"] == 1
+    french = 0.25**0.7 / (0.25**0.7 + 0.75**0.7)
+    assert kept["web", "fr"] == pytest.approx(10_000 * french, rel=0.05)
+    assert kept["web", "en"] == pytest.approx(10_000 * (1 - french), rel=0.05)
+    assert "source: 1 values are kept whole" in caplog.text
+
+
 def test_mixing_odd_rows(spark):
     rows = [(1, "a b", None), (1, "a b", None), (None, None, "s"), (3, "", "s"), (4, "c", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
