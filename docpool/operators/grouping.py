@@ -185,6 +185,15 @@ def _block_pairs(df: DataFrame, group: str, block_size: int, pack_rows: int) ->
     return rows.withColumn("_pack", F.pmod(F.xxhash64("_key", "_bi", "_bj"), F.lit(n_packs)))
 
 
+def _link_identical(s: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Star edges to the smallest id that holds the same set, and one row per different set."""
+    digest = F.sha2(F.array_join(F.array_sort("_set"), "\u0000"), 256)
+    same = s.select("_id", digest.alias("_d"))
+    reps = same.groupBy("_d").agg(F.min("_id").alias("_rep"))
+    same_edges = same.join(reps, "_d").where(F.col("_id") != F.col("_rep")).select(F.col("_id").alias("src"), F.col("_rep").alias("dst"))
+    return same_edges, s.join(reps.select(F.col("_rep").alias("_id")), "_id", "left_semi")
+
+
 def near_duplicate_groups(
     sets: DataFrame, id_col: str = "ad_id", set_col: str = "words", threshold: float = 0.9, block_size: int = 512,
     pack_rows: int = 8192,
@@ -199,12 +208,7 @@ def near_duplicate_groups(
     """
     s = where_computed(sets.select(F.col(id_col).alias("_id"), F.array_distinct(F.col(set_col)).alias("_set")), F.size("_set") > 0)
     s = cut_lineage(s)
-    # Identical sets: star edges to the smallest id holding the same set.
-    digest = F.sha2(F.array_join(F.array_sort("_set"), "\u0000"), 256)
-    same = s.select("_id", digest.alias("_d"))
-    reps = same.groupBy("_d").agg(F.min("_id").alias("_rep"))
-    same_edges = same.join(reps, "_d").where(F.col("_id") != F.col("_rep")).select(F.col("_id").alias("src"), F.col("_rep").alias("dst"))
-    distinct_sets = s.join(reps.select(F.col("_rep").alias("_id")), "_id", "left_semi")
+    same_edges, distinct_sets = _link_identical(s)
     token_df = distinct_sets.select(F.explode("_set").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     # Tokens are numbered in the global order, rarest first, so a set becomes a sorted
     # array of integers: its prefix is a slice, and verification compares integers.
@@ -229,34 +233,33 @@ def near_duplicate_groups(
 
 def approx_near_duplicate_groups(
     sets: DataFrame, id_col: str = "ad_id", set_col: str = "words",
-    bands: int = 20, rows_per_band: int = 5, link_threshold: float = 0.7,
+    bands: int = 20, rows_per_band: int = 5, link_threshold: float = 0.7, block_size: int = 512, pack_rows: int = 8192,
 ) -> DataFrame:
     """Near-duplicate groups from MinHash signatures, without comparing all pairs.
 
-    Sets that agree on every row of some band share a bucket; each member is
-    linked to the bucket's smallest id when their exact Jaccard similarity is
-    at least ``link_threshold``. Work grows with rows times bands.
+    Identical sets are linked directly. Different sets that agree on every row
+    of some band share a bucket; all sets of a bucket are compared in bounded
+    blocks and linked when their exact Jaccard similarity is at least
+    ``link_threshold``, so a dissimilar member never hides the others.
     """
     n_hash = bands * rows_per_band
     s = where_computed(sets.select(F.col(id_col).alias("_id"), F.array_distinct(F.col(set_col)).alias("_set")), F.size("_set") > 0)
     s = cut_lineage(s)
     mins = [F.array_min(F.transform(F.col("_set"), _hasher(k))).alias(f"_h{k}") for k in range(n_hash)]
-    signed = s.select("_id", *mins)
+    same_edges, distinct_sets = _link_identical(s)
+    signed = distinct_sets.select("_id", *mins)
     keys = [
         F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + r}") for r in range(rows_per_band)])
         for b in range(bands)
     ]
-    buckets = signed.select("_id", F.explode(F.array(*[F.struct(F.lit(b).alias("band"), k.alias("key")) for b, k in enumerate(keys)])).alias("_bk"))
-    buckets = buckets.select("_id", "_bk.band", "_bk.key")
-    reps = buckets.groupBy("band", "key").agg(F.min("_id").alias("_rep"))
-    cand = buckets.join(reps, ["band", "key"]).where(F.col("_id") != F.col("_rep")).select("_id", "_rep").distinct()
-    a = s.select(F.col("_id"), F.col("_set").alias("_sa"))
-    b = s.select(F.col("_id").alias("_rep"), F.col("_set").alias("_sb"))
-    checked = cand.join(a, "_id").join(b, "_rep")
-    inter = F.size(F.array_intersect("_sa", "_sb"))
-    jac = inter / (F.size("_sa") + F.size("_sb") - inter)
-    edges = checked.where(jac >= link_threshold).select(F.col("_id").alias("src"), F.col("_rep").alias("dst"))
-    return _groups_from_edges(edges, id_col)
+    buckets = cut_lineage(signed.select("_id", F.explode(F.array(*keys)).alias("_bucket")))
+    # Only buckets of several sets need the sets themselves.
+    shared = buckets.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    # Sets of one bucket have no common order of tokens; position 0 leaves the positional filter open.
+    members = buckets.join(shared, "_bucket", "left_semi").join(s, "_id").withColumn("_pos", F.lit(0))
+    blocks = _block_pairs(members, "_bucket", block_size, pack_rows)
+    edges = blocks.groupBy("_pack").applyInPandas(_forest_of_similar(link_threshold), "src bigint, dst bigint")
+    return _groups_from_edges(edges.unionByName(same_edges), id_col)
 
 
 def _hasher(k: int):

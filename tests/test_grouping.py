@@ -85,6 +85,19 @@ def test_approximate_groups_keep_their_error_bounds(spark):
     assert all(i in approx for i in exact if len(set(sets[i])) >= 20)
 
 
+def test_approximate_groups_find_copies_inside_a_template_family(spark):
+    rng = random.Random(5)
+    template = [f"a{i}" for i in range(60)]
+    rows = []
+    for ad in range(1200):
+        changed = set(rng.sample(range(60), 14))
+        rows.append((ad, [f"b{i}" if i in changed else w for i, w in enumerate(template)]))
+    rows += [(5000, template), (5001, template[::-1]), (5002, ["other", *template[1:]])]
+    found = approx_near_duplicate_groups(spark.createDataFrame(rows, "ad_id long, words array<string>")).collect()
+    group = {r.ad_id: r.group_id for r in found}
+    assert {group.get(ad) for ad in (5000, 5001, 5002)} == {5000}
+
+
 def test_components_of_a_long_path_stay_whole(spark):
     n = 300
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1002), (1002, 1001), (7000, 7000)], "src long, dst long")
