@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from docpool.llm.quality import fit_quality, score_quality
 from docpool.llm.repeated_bytes import remove_repeated_bytes
 from docpool.llm.repeated_words import remove_repeated_words
 from docpool.llm.sharding import shard_rows
+from docpool.llm.token_alignment import score_links, token_groups
 from docpool.llm.toxicity import fit_toxicity, score_toxicity
+from docpool.llm.web_archive import read_archives, row_id, write_archives
+from docpool.runtime import fresh_path
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
@@ -107,3 +112,23 @@ def mix(docs: DataFrame) -> DataFrame:
     """Keep probabilities and draws for the three marginals of the corpus."""
     dims = {"source": F.col("source"), "lang": F.col("lang"), "kind": text_kind(F.col("text"))}
     return mix_to_targets(docs, "text", "doc_id", dims)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as it comes back from the archives it was written to, equal payloads stored once."""
+    pages = table(spark, data_dir, "pages")
+    records = read_archives(write_archives(pages, fresh_path(spark, "web-archives")), payloads=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(row_id(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", row_id(F.col("refers_to")).cast(kind).alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document.
+
+    ``tokenizers`` is the folder of their files, by default that of ``TOKENIZER_DIR``.
+    """
+    docs = table(spark, data_dir, "documents")
+    scored = score_links(token_groups(docs, tokenizers or os.environ["TOKENIZER_DIR"], digest=True))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         F.col("groups").alias("groups_sha256"))
