@@ -40,42 +40,45 @@ SLICE_CHARS = 1 << 20
 CACHE_CHARS = 100_000_000  # each unit counts its length and 300 more
 # A space between a visible character and more text (U+180E counts as white space to some).
 _CUT = re.compile(r"(?<=[^\s▁\u180e]) (?=[\s\S])")
-FRAGMENT = "struct<closes:boolean,head_a:string,head_b:string,groups:string,tail_a:string,tail_b:string>"
+_PARTS = ("head_a", "head_b", "groups", "tail_a", "tail_b")
+FRAGMENT = f"struct<closes:boolean,{','.join(n + ':string' for n in _PARTS)}>"
 
 
 # --- groups of two token sequences -----------------------------------------------
 
 
-def _ids(tokens: list[int]) -> str:
-    return ",".join(map(str, tokens))
-
-
-def align(a: list[int], b: list[int], size_a, size_b, start_a: int = 0, start_b: int = 0):
+def align(a: list[int], b: list[int], known_a, known_b, start_a: int = 0, start_b: int = 0):
     """The groups of two token sequences, the links that end them, and the tokens left open.
 
-    ``size_a`` and ``size_b`` give each token's bytes; the sequences may start at
-    different bytes. A group is ``(tokens of a, tokens of b)``, a link ``a * 2^32 + b``.
+    ``known_a`` and ``known_b`` give each token's written id and its number of
+    bytes; the sequences may start at different bytes. A group is a pair of lists
+    of ids, written with commas; a link is ``a * 2^32 + b``.
     """
-    groups, links = [], []
-    open_a = open_b = taken = 0
-    for k, token in enumerate(a, 1):
-        start_a += size_a[token]
-        while start_b < start_a and taken < len(b):
-            start_b += size_b[b[taken]]
+    groups, links, taken, n_b = [], [], 0, len(b)
+    open_a = open_b = ""
+    for token in a:
+        name, size = known_a[token]
+        open_a = f"{open_a},{name}" if open_a else name
+        start_a += size
+        while start_b < start_a and taken < n_b:
+            name, size = known_b[b[taken]]
+            open_b = f"{open_b},{name}" if open_b else name
+            start_b += size
             taken += 1
-        if start_a == start_b and taken > 0:
-            groups.append((a[open_a:k], b[open_b:taken]))
+        if start_a == start_b and taken:
+            groups.append((open_a, open_b))
             links.append((token << 32) + b[taken - 1])
-            open_a, open_b = k, taken
-    return groups, links, (a[open_a:], b[open_b:])
+            open_a = open_b = ""
+    for token in b[taken:]:
+        open_b = f"{open_b},{known_b[token][0]}" if open_b else known_b[token][0]
+    return groups, links, (open_a, open_b)
 
 
-def fragment(groups: list, left: tuple) -> dict:
+def fragment(groups: list[tuple[str, str]], left: tuple[str, str]) -> dict:
     """The fragment of a byte range: its first group may have begun before it, so it stays open."""
-    head = groups[0] if groups else ([], [])
-    return {"closes": bool(groups), "head_a": _ids(head[0]), "head_b": _ids(head[1]),
-            "groups": ";".join(f"{_ids(x)}|{_ids(y)}" for x, y in groups[1:]),
-            "tail_a": _ids(left[0]), "tail_b": _ids(left[1])}
+    head = groups[0] if groups else ("", "")
+    return {"closes": bool(groups), "head_a": head[0], "head_b": head[1], "groups": ";".join(map("|".join, groups[1:])),
+            "tail_a": left[0], "tail_b": left[1]}
 
 
 def join_fragments(x: Column, y: Column) -> Column:
@@ -84,8 +87,8 @@ def join_fragments(x: Column, y: Column) -> Column:
         return F.concat_ws(between, F.nullif(first, F.lit("")), F.nullif(second, F.lit("")))
 
     def made(closes: bool, *parts) -> Column:
-        names = ("head_a", "head_b", "groups", "tail_a", "tail_b")
-        return F.struct(F.lit(closes).alias("closes"), *[p.alias(n) for p, n in zip(parts, names, strict=True)]).cast(FRAGMENT)
+        named = [p.alias(n) for p, n in zip(parts, _PARTS, strict=True)]
+        return F.struct(F.lit(closes).alias("closes"), *named).cast(FRAGMENT)
 
     middle_a, middle_b = both(x["tail_a"], y["head_a"]), both(x["tail_b"], y["head_b"])
     middle = F.concat(middle_a, F.lit("|"), middle_b)
@@ -130,7 +133,7 @@ class TokenPair:
         self.bytes_a = {i: bytes(map(values.__getitem__, t)) for t, i in vocabulary.items()}
         self.b = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{PIECE_BPE}")
         self.bytes_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
-        self.size_a, self.size_b = ({i: len(t) for i, t in m.items()} for m in (self.bytes_a, self.bytes_b))
+        self.known_a, self.known_b = ({i: (str(i), len(t)) for i, t in m.items()} for m in (self.bytes_a, self.bytes_b))
         self.units: dict[str, tuple | None] = {}
         self.chars = 0
 
@@ -156,9 +159,8 @@ class TokenPair:
             if found is None:
                 self.units[unit] = None
                 continue
-            groups, links, _ = align(*found, self.size_a, self.size_b)
-            written = ";".join(f"{_ids(x)}|{_ids(y)}" for x, y in groups)
-            self.units[unit] = (len(found[0]), len(found[1]), len(groups), written, links)
+            groups, links, _ = align(*found, self.known_a, self.known_b)
+            self.units[unit] = (len(found[0]), len(found[1]), len(groups), ";".join(map("|".join, groups)), links)
 
     def aligned(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, list[int]] | None]:
         """For each text: tokens of both kinds, groups, the groups written out, and the links."""
@@ -182,11 +184,18 @@ def token_pair(folder: str) -> TokenPair:
 # --- documents ------------------------------------------------------------------------
 
 
-_LINKS = pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())]))
-_ROW = {"row": pa.int64(), "part": pa.int32(), "piece": pa.string(), "valid": pa.bool_(), "n_a": pa.int64(),
-        "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(), "links": _LINKS}
-_ROW_TYPES = ("part int, piece string, valid boolean, n_a long, n_b long, n_groups long, groups string, "
-              "links array<struct<pair:long,n:long>>")
+_FIGURES = [("valid", pa.bool_()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64())]
+_FIGURE_TYPES = "valid boolean, n_a long, n_b long, n_groups long"
+_LINK_TYPE = "array<struct<pair:long,n:long>>"
+
+
+def _link_column(links: list[np.ndarray]) -> pa.Array:
+    """One row of (pair, n) entries for each array of links."""
+    found = [np.unique(x, return_counts=True) for x in links]
+    ends = np.cumsum([0, *(len(pairs) for pairs, _ in found)])
+    values = [np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (0, 1)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in values], ["pair", "n"]))
 
 
 def _pieces(text: str, size: int) -> Iterator[str]:
@@ -210,14 +219,7 @@ def _slices(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.R
                 start, size, held = i, 0, []
 
 
-def _row(found: tuple | None, digest: bool) -> dict:
-    if found is None:
-        return {"valid": False, "n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "links": []}
-    a, b, n, written, links = found
-    pairs, counts = np.unique(np.array(links, np.int64), return_counts=True)
-    return {"valid": True, "n_a": a, "n_b": b, "n_groups": n,
-            "groups": hashlib.sha256(written.encode()).hexdigest() if digest else written,
-            "links": [{"pair": p, "n": c} for p, c in zip(pairs.tolist(), counts.tolist())]}
+_NOTHING = (0, 0, 0, "", [])
 
 
 def token_groups(docs: DataFrame, tokenizers: str, doc_id: str = "doc_id", text: str = "text", digest: bool = False,
@@ -234,21 +236,29 @@ def token_groups(docs: DataFrame, tokenizers: str, doc_id: str = "doc_id", text:
     tells them apart); other columns of ``docs`` are not looked at.
     """
     keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    schema = f"row long, id {keyed.schema['id'].dataType.simpleString()}, {_ROW_TYPES}"
+    kind = keyed.schema["id"].dataType.simpleString()
+    schema = f"row long, id {kind}, part int, piece string, {_FIGURE_TYPES}, groups string, links {_LINK_TYPE}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(tokenizers)
         for batch, texts in _slices(batches, "text"):
-            rows, short = [], [t for t in texts if 0 < len(t) <= piece_chars]
-            found = pair.aligned(short)
-            for key, doc, t in zip(batch.column("row").to_pylist(), batch.column("id").to_pylist(), texts, strict=True):
-                base = {"row": key, "id": doc}
+            rows, links = [], []
+            found = pair.aligned([t for t in texts if 0 < len(t) <= piece_chars])
+            for key, doc, t in zip(batch.column("row").to_pylist(), batch.column("id"), texts, strict=True):
                 if len(t) > piece_chars:
-                    rows += [base | {"part": i, "piece": p} for i, p in enumerate(_pieces(t, piece_chars))]
-                else:
-                    rows.append(base | _row(next(found) if t else None, digest))
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("row", pa.int64()), ("id", batch.column("id").type),
-                                                                     *list(_ROW.items())[1:]]))
+                    rows += [(key, doc, i, p, None, None, None, None, None) for i, p in enumerate(_pieces(t, piece_chars))]
+                    links += [[]] * (len(rows) - len(links))
+                    continue
+                made = next(found) if t else None
+                a, b, n, written, own = made or _NOTHING
+                if digest and made:
+                    written = hashlib.sha256(written.encode()).hexdigest()
+                rows.append((key, doc, None, None, made is not None, a, b, n, written))
+                links.append(np.array(own, np.int64))
+            names = [("row", pa.int64()), ("id", batch.column("id").type), ("part", pa.int32()), ("piece", pa.string()),
+                     *_FIGURES, ("groups", pa.string())]
+            columns = [pa.array([v.as_py() if n == "id" else v for v in c], t) for c, (n, t) in zip(zip(*rows), names, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, _link_column(links)], names=[*(n for n, _ in names), "links"])
 
     encoded = stored(keyed.mapInArrow(encode, schema), "token-groups")
     columns = ["row", "id", "n_a", "n_b", "n_groups", "groups", "links"]
@@ -264,20 +274,17 @@ def _long_documents(pieces: DataFrame, tokenizers: str, digest: bool) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(tokenizers)
         for batch, texts in _slices(batches, "piece"):
-            rows = []
-            for found in pair.aligned(texts):
-                row = _row(found, False)
-                groups = [tuple(side.split(",") for side in g.split("|")) for g in row.pop("groups").split(";") if g]
-                rows.append(row | {"fragment": fragment(groups, ([], []))})
-            kind = pa.schema([(n, _ROW[n]) for n in ("valid", "n_a", "n_b", "n_groups", "links")] + [
-                ("fragment", pa.struct([("closes", pa.bool_())] + [(n, pa.string()) for n in (
-                    "head_a", "head_b", "groups", "tail_a", "tail_b")]))])
-            made = pa.RecordBatch.from_pylist(rows, schema=kind)
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("row", "id", "part")] + made.columns,
-                                             names=["row", "id", "part", *kind.names])
-
-    schema = (f"row long, id {pieces.schema['id'].dataType.simpleString()}, part int, valid boolean, n_a long, n_b long, "
-              f"n_groups long, links array<struct<pair:long,n:long>>, fragment {FRAGMENT}")
+            found = [f and (True, *f) or (False, *_NOTHING) for f in pair.aligned(texts)]
+            *figures, written, links = zip(*found, strict=True)
+            fragments = [fragment([tuple(g.split("|")) for g in w.split(";") if g], ("", "")) for w in written]
+            columns = [pa.array(c, t) for c, (_, t) in zip(figures, _FIGURES, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("row", "id", "part")), *columns, _link_column([np.array(x, np.int64) for x in links]),
+                 pa.array(fragments, pa.struct([("closes", pa.bool_()), *((n, pa.string()) for n in _PARTS)]))],
+                names=["row", "id", "part", *(n for n, _ in _FIGURES), "links", "fragment"])
+
+    schema = (f"row long, id {pieces.schema['id'].dataType.simpleString()}, part int, {_FIGURE_TYPES}, links {_LINK_TYPE}, "
+              f"fragment {FRAGMENT}")
     level = stored(pieces.repartition(max(1, counted["n"] // FAN_IN)).mapInArrow(encode, schema), "token-fragments")
     last = counted["last"] or 0
     while True:
@@ -299,7 +306,7 @@ def _long_documents(pieces: DataFrame, tokenizers: str, digest: bool) -> DataFra
     return level.select(
         "row", "id", *[F.when(F.col("valid"), F.col(c)).otherwise(none).alias(c) for c in ("n_a", "n_b", "n_groups")],
         F.when(F.col("valid"), written).otherwise("").alias("groups"),
-        F.when(F.col("valid"), F.col("links")).otherwise(F.array().cast("array<struct<pair:long,n:long>>")).alias("links"),
+        F.when(F.col("valid"), F.col("links")).otherwise(F.array().cast(_LINK_TYPE)).alias("links"),
     )
 
 

@@ -25,9 +25,9 @@ def whole(pair, text):
     found = next(pair.tokens([text])) if text else None
     if found is None:
         return 0, 0, "", Counter()
-    groups, links, rest = T.align(*found, pair.size_a, pair.size_b)
-    assert rest == ([], [])
-    return len(found[0]), len(found[1]), ";".join(f"{T._ids(a)}|{T._ids(b)}" for a, b in groups), Counter(links)
+    groups, links, rest = T.align(*found, pair.known_a, pair.known_b)
+    assert rest == ("", "")
+    return len(found[0]), len(found[1]), ";".join(map("|".join, groups)), Counter(links)
 
 
 def test_groups_equal_those_of_whole_texts(spark):
@@ -60,14 +60,15 @@ def test_fragments_may_be_cut_anywhere_and_joined_in_any_order(spark):
         stop = max(set(ends[0]) & set(ends[1]), default=0)
         a, b = ([i for i in range(60) if e[i] <= stop] for e in ends)
         cuts = sorted(rnd.randrange(stop + 1) for _ in range(2))
+        known_a, known_b = ([(str(i), n) for i, n in enumerate(s)] for s in (sizes_a, sizes_b))
         parts = []
         for low, high in zip([0, *cuts], [*cuts, stop]):  # the tokens that end in each byte range
             x, y = ([i for i in t if low < e[i] <= high] for t, e in ((a, ends[0]), (b, ends[1])))
             starts = [max([0, *(v for v in e if v <= low)]) for e in ends]
-            groups, _, left = T.align(x, y, sizes_a, sizes_b, *starts)
+            groups, _, left = T.align(x, y, known_a, known_b, *starts)
             parts.append(T.fragment(groups, left))
         rows.append(parts)
-        want.append(T.fragment(T.align(a, b, sizes_a, sizes_b)[0], ([], [])))
+        want.append(T.fragment(T.align(a, b, known_a, known_b)[0], ("", "")))
     x, y, z = (F.col(c) for c in "xyz")
     made = spark.createDataFrame(rows, f"x {T.FRAGMENT}, y {T.FRAGMENT}, z {T.FRAGMENT}")
     for joined in (T.join_fragments(T.join_fragments(x, y), z), T.join_fragments(x, T.join_fragments(y, z))):
