@@ -73,3 +73,21 @@ def with_value_counts(
             ),
         ),
     ).drop(s, runs)
+
+
+def with_summed_counts(df: DataFrame, in_col: str, out_col: str, value: str = "term", count: str = "count") -> DataFrame:
+    """Add ``out_col``: the ``struct<value, count>`` entries of an array with the counts of equal values added up.
+
+    Entries come sorted by value; the counts are doubles.
+    """
+    s, runs = f"_{out_col}_sorted", f"_{out_col}_runs"
+    df = with_runs(df.withColumn(s, F.array_sort(F.col(in_col))), s, runs, key=lambda x: x[value])
+    arr = F.col(s)
+    summed = F.transform(
+        runs,
+        lambda r: F.struct(
+            F.get(arr, r["start"] - 1)[value].alias(value),
+            F.aggregate(F.slice(arr, r["start"], r["stop"] - r["start"]), F.lit(0.0), lambda a, x: a + x[count]).alias(count),
+        ),
+    )
+    return df.withColumn(out_col, summed).drop(s, runs)

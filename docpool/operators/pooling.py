@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from docpool.functions import vectors as V
 from docpool.functions.arrays import with_runs, with_value_counts
 from docpool.functions.hashing import DEFAULT_NUM_FEATURES, term_bucket
+from docpool.operators.counts import ROW, explode_terms
 from docpool.operators.terms import HashedIdf, Vocabulary
 from docpool.runtime import join_lookup, row_key
 
-ROW = "_row"
-
 
 @dataclass
 class Dictionary:
@@ -77,20 +76,9 @@ def _finish(dim: int, n: Column, weight_total: Column | None = None) -> Column:
     return F.when((n > 0) & (denom != 0.0), F.transform(sums, lambda x: x / denom)).otherwise(V.zeros(dim))
 
 
-def _join_dictionary(df: DataFrame, dictionary: Dictionary, term_col: str) -> DataFrame:
+def _join_dictionary(df: DataFrame, dictionary: Dictionary, term_col: str, by: tuple[str, ...] = ()) -> DataFrame:
     d = dictionary.table.withColumnRenamed("word", term_col)
-    return join_lookup(df, d, term_col, "left", dictionary.size_bytes)
-
-
-def _explode_terms(df: DataFrame, arr: str, id_col: str, scalars: list[str], carry: list[str]) -> DataFrame:
-    """One row per element of ``arr``; ``carry`` columns ride only on the row's first element.
-
-    Copying a large column (such as the word list) onto every exploded
-    element would cost its size once per distinct term; here it is copied once.
-    """
-    ex = df.select(ROW, id_col, *scalars, *carry, F.posexplode_outer(arr).alias("_pos", "_e"))
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return ex.select(ROW, id_col, *scalars, *[F.when(first, F.col(c)).alias(c) for c in carry], "_e.*")
+    return join_lookup(df, d, [*by, term_col], "left", dictionary.size_bytes)
 
 
 def _carried(carry: list[str]) -> list[Column]:
@@ -110,7 +98,7 @@ def embed_mean(
         F.col(id_col), *[F.col(c) for c in carry], F.coalesce(F.col(words_col), F.array().cast("array<string>")).alias("_w")
     )
     df = row_key(with_value_counts(df, "_w", "_tc", "term")).withColumn("_n", F.size("_w"))
-    ex = _explode_terms(df, "_tc", id_col, ["_n"], carry)
+    ex = explode_terms(df, "_tc", id_col, ["_n"], carry)
     ex = _join_dictionary(ex, dictionary, "term")
     agg = ex.groupBy(ROW).agg(
         F.first(id_col).alias(id_col),
@@ -172,7 +160,7 @@ def embed_tfidf_hashed(
         )
     )
     df = row_key(df.select(id_col, *carry, "_n", entries.alias("_e")))
-    ex = _explode_terms(df, "_e", id_col, ["_n"], carry)
+    ex = explode_terms(df, "_e", id_col, ["_n"], carry)
     ex = join_lookup(ex, idf.table.select("idx", F.col("idf").alias("_idf")), "idx", "left", idf.size_bytes)
     ex = _join_dictionary(ex, dictionary, "term")
     # Weight of the term's bucket, before division by n (n cancels in S / W).
@@ -202,24 +190,28 @@ def embed_tfidf_vocab(
     id_col: str = "ad_id",
     words_col: str = "words",
     carry: tuple[str, ...] = (),
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, *carry, vec)`` weighted by exact-vocabulary TF-IDF.
+    """``(id, *by, *carry, vec)`` weighted by exact-vocabulary TF-IDF.
 
     Dictionary words outside the vocabulary have no weight and are skipped;
-    ``n`` still counts them.
+    ``n`` still counts them. With ``by``, each group of rows has its own words in
+    the vocabulary and in the dictionary.
     """
     carry = list(carry)
     words = F.coalesce(F.col(words_col), F.array().cast("array<string>"))
-    df = words_df.select(F.col(id_col), *[F.col(c) for c in carry], words.alias("_w"))
+    df = words_df.select(F.col(id_col), *by, *[F.col(c) for c in carry], words.alias("_w"))
     df = row_key(with_value_counts(df, "_w", "_tc", "term")).withColumn("_n", F.size("_w"))
-    ex = _explode_terms(df, "_tc", id_col, ["_n"], carry)
-    ex = join_lookup(ex, vocab.table.select("term", "idx", F.col("idf").alias("_idf")), "term", "left", vocab.size_bytes)
-    ex = _join_dictionary(ex, dictionary, "term")
+    ex = explode_terms(df, "_tc", id_col, ["_n", *by], carry)
+    weights = vocab.table.select(*by, "term", "idx", F.col("idf").alias("_idf"))
+    ex = join_lookup(ex, weights, [*by, "term"], "left", vocab.size_bytes)
+    ex = _join_dictionary(ex, dictionary, "term", by)
     known = F.col("idx").isNotNull()
     cw = F.when(known, F.col("count") * F.col("_idf"))  # weight times the row's vocabulary total
     agg = ex.groupBy(ROW).agg(
         F.first(id_col).alias(id_col),
         F.first("_n").alias("_n"),
+        *[F.first(c).alias(c) for c in by],
         *_carried(carry),
         F.sum(F.when(known, F.col("count"))).alias("_T"),
         F.sum(cw).alias("_W"),
@@ -228,57 +220,51 @@ def embed_tfidf_vocab(
     t = F.col("_T").cast("double")
     scaled = agg.select(
         id_col,
+        *by,
         *carry,
         "_n",
         F.when(t > 0, F.col("_W") / t).alias("_W"),
         *[F.when(t > 0, F.col(f"_s{j}") / t).alias(f"_s{j}") for j in range(dictionary.dim)],
     )
-    return scaled.select(id_col, *carry, _finish(dictionary.dim, F.col("_n"), F.col("_W")).alias("vec"))
+    return scaled.select(id_col, *by, *carry, _finish(dictionary.dim, F.col("_n"), F.col("_W")).alias("vec"))
 
 
-def embed_with_weights(
-    weighted_df: DataFrame,
-    dictionary: Dictionary,
-    id_col: str = "ad_id",
-    words_col: str = "words",
-    weights_col: str = "tfidf",
-    num_features: int = DEFAULT_NUM_FEATURES,
-) -> DataFrame:
-    """``(id, vec)`` from the caller's words and sparse ``(idx, weight)`` entries.
+_ITEM = "struct<b:bigint,t:string,c:bigint,wt:double>"
 
-    A word's index is its hash bucket. Repeated entries of one index add;
-    entries with a null index or weight are ignored; ``W`` sums every valid
-    entry, whether or not a word maps to it. Weight entries and distinct
-    words are merged inside the row by sorting them together by index.
-    """
+
+def _weighted_rows(df: DataFrame, id_col: str, words_col: str, weights_col: str) -> DataFrame:
+    """``(_row, id, _n, _we, _tc)``: the usable weight entries and the counted words of each row."""
     words = F.coalesce(F.col(words_col), F.array().cast("array<string>"))
     entries = F.filter(
         F.coalesce(F.col(weights_col), F.array()), lambda e: e["idx"].isNotNull() & e["weight"].isNotNull()
     )
-    df = weighted_df.select(
-        F.col(id_col), words.alias("_w"), entries.alias("_we")
-    )
-    df = with_value_counts(df, "_w", "_tc", "term")
-    item = "struct<b:int,t:string,c:bigint,wt:double>"
+    df = df.select(F.col(id_col), words.alias("_w"), entries.alias("_we"))
+    return row_key(with_value_counts(df, "_w", "_tc", "term")).withColumn("_n", F.size("_w")).drop("_w")
+
+
+def _word_item(index: Column, term: Column, count: Column) -> Column:
+    return F.struct(index.cast("bigint").alias("b"), term.alias("t"), count.alias("c"), F.lit(0.0).alias("wt")).cast(_ITEM)
+
+
+def _pool_matched(df: DataFrame, dictionary: Dictionary, id_col: str) -> DataFrame:
+    """``(id, vec)`` from rows with weight entries ``_we`` and indexed words ``_wi``.
+
+    Both are sorted together by index inside the row, so each word meets its
+    weight without a shuffle. Entries of one index add up.
+    """
     weight_items = F.transform(
         "_we",
         lambda e: F.struct(
-            e["idx"].cast("int").alias("b"), F.lit(None).cast("string").alias("t"),
+            e["idx"].cast("bigint").alias("b"), F.lit(None).cast("string").alias("t"),
             F.lit(0).cast("bigint").alias("c"), e["weight"].cast("double").alias("wt"),
         ),
-    ).cast(f"array<{item}>")
-    word_items = F.transform(
-        "_tc",
-        lambda x: F.struct(
-            term_bucket(x["term"], num_features).alias("b"), x["term"].alias("t"),
-            x["count"].alias("c"), F.lit(0.0).alias("wt"),
-        ),
-    ).cast(f"array<{item}>")
+    ).cast(f"array<{_ITEM}>")
     df = df.select(
+        ROW,
         id_col,
-        F.size("_w").alias("_n"),
+        "_n",
         F.aggregate("_we", F.lit(0.0), lambda a, e: a + e["weight"]).alias("_W"),
-        F.array_sort(F.concat(weight_items, word_items)).alias("_p"),
+        F.array_sort(F.concat(weight_items, F.col("_wi"))).alias("_p"),
     )
     df = with_runs(df, "_p", "_br", key=lambda x: x["b"])
     p = F.col("_p")
@@ -302,8 +288,7 @@ def embed_with_weights(
             ),
         )
     )
-    df = row_key(df.select(id_col, "_n", "_W", terms.alias("_e")))
-    ex = df.select(ROW, id_col, "_n", "_W", F.explode_outer("_e").alias("_e")).select(ROW, id_col, "_n", "_W", "_e.*")
+    ex = df.select(ROW, id_col, "_n", "_W", F.explode_outer(terms).alias("_e")).select(ROW, id_col, "_n", "_W", "_e.*")
     ex = _join_dictionary(ex, dictionary, "term")
     agg = ex.groupBy(ROW).agg(
         F.first(id_col).alias(id_col),
@@ -314,6 +299,52 @@ def embed_with_weights(
     return agg.select(id_col, _finish(dictionary.dim, F.col("_n"), F.col("_W")).alias("vec"))
 
 
+def embed_with_weights(
+    weighted_df: DataFrame,
+    dictionary: Dictionary,
+    id_col: str = "ad_id",
+    words_col: str = "words",
+    weights_col: str = "tfidf",
+    num_features: int = DEFAULT_NUM_FEATURES,
+) -> DataFrame:
+    """``(id, vec)`` from the caller's words and sparse ``(idx, weight)`` entries.
+
+    A word's index is its hash bucket. Repeated entries of one index add;
+    entries with a null index or weight are ignored; ``W`` sums every valid
+    entry, whether or not a word maps to it.
+    """
+    df = _weighted_rows(weighted_df, id_col, words_col, weights_col)
+    items = F.transform("_tc", lambda x: _word_item(term_bucket(x["term"], num_features), x["term"], x["count"]))
+    return _pool_matched(df.withColumn("_wi", items), dictionary, id_col)
+
+
+def embed_with_index(
+    weighted_df: DataFrame,
+    dictionary: Dictionary,
+    index: DataFrame,
+    id_col: str = "ad_id",
+    words_col: str = "words",
+    weights_col: str = "tfidf",
+) -> DataFrame:
+    """As :func:`embed_with_weights`, with each word's index taken from the caller's table ``(term, idx)``.
+
+    ``index`` names each term once, in any numbering; words that share a number
+    share a weight, and words it lacks have none. Only the numbers of dictionary words
+    are looked up, so what is sent to the tasks is bounded by the dictionary.
+    """
+    known = join_lookup(
+        index.select("term", F.col("idx").cast("bigint").alias("_idx")),
+        dictionary.table.select(F.col("word").alias("term")), "term", "left_semi", dictionary.size_bytes,
+    )
+    df = _weighted_rows(weighted_df, id_col, words_col, weights_col)
+    ex = join_lookup(explode_terms(df, "_tc", id_col, ["_n"], ["_we"]), known, "term", "left", dictionary.size_bytes)
+    item = F.when(F.col("_idx").isNotNull(), _word_item(F.col("_idx"), F.col("term"), F.col("count")))
+    df = ex.groupBy(ROW).agg(
+        F.first(id_col).alias(id_col), F.first("_n").alias("_n"), *_carried(["_we"]), F.collect_list(item).alias("_wi")
+    )
+    return _pool_matched(df, dictionary, id_col)
+
+
 # ---------------------------------------------------------------------------
 # Grouped vector sums
 # ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docpool.functions import text as T
+from docpool.functions.arrays import with_summed_counts
 
 
 def strip_punctuation(df: DataFrame, id_col: str = "ad_id", doc_col: str = "body") -> DataFrame:
@@ -69,15 +70,34 @@ def scoring_words(
     return df.select(F.col(id_col), *[F.col(c) for c in keep], words.alias("words"))
 
 
+def boosted_counts(
+    df: DataFrame, boosts: dict[str, float], id_col: str = "ad_id", language: str = "english"
+) -> DataFrame:
+    """``(id, words, counts)`` over several text columns, each occurrence counting as its column's boost.
+
+    ``words`` holds the scoring words of all columns one after the other,
+    ``counts`` each distinct word with its boosted count, sorted by word.
+    """
+    def weighed(column: str, boost: float):
+        return F.transform(column, lambda w: F.struct(w.alias("term"), F.lit(float(boost)).alias("count")))
+
+    words = [T.remove_stop_words(T.tokenize(T.strip_punctuation(F.col(c))), language).alias(f"_w{i}") for i, c in enumerate(boosts)]
+    cleaned = df.select(id_col, *words)
+    entries = F.concat(*[weighed(f"_w{i}", b) for i, b in enumerate(boosts.values())])
+    every = F.concat(*[F.col(f"_w{i}") for i in range(len(boosts))])
+    counted = with_summed_counts(cleaned.select(id_col, every.alias("words"), entries.alias("_e")), "_e", "counts")
+    return counted.select(id_col, "words", "counts")
+
+
 def training_words(df: DataFrame, id_col: str = "ad_id", doc_col: str = "body") -> DataFrame:
     """``(id, words)``: tokens with stop words and numbers kept, as used to train word vectors."""
     return df.select(F.col(id_col), T.tokenize(T.strip_punctuation(F.col(doc_col))).alias("words"))
 
 
 def preprocess_by_language(
-    df: DataFrame, id_col: str = "ad_id", doc_col: str = "body", lang_col: str = "lang"
+    df: DataFrame, id_col: str = "ad_id", doc_col: str = "body", lang_col: str = "lang", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``(id, stop_list, words)``: each row's stop words removed in its own declared language.
+    """``(id, *keep, stop_list, words)``: each row's stop words removed in its own declared language.
 
     The language code is trimmed and lowercased; ``en``, ``fr``, ``de`` and ``es``
     select Spark's English, French, German and Spanish lists, and any other
@@ -92,8 +112,8 @@ def preprocess_by_language(
     for code, name in T.LANGUAGE_STOP_LISTS.items():
         words = F.when(F.col("stop_list") == name, T.remove_stop_words(F.col("_tokens"), name)).otherwise(words)
     return (
-        df.select(F.col(id_col), stop_list.alias("stop_list"), tokens.alias("_tokens"))
-        .select(F.col(id_col), "stop_list", words.alias("words"))
+        df.select(F.col(id_col), *keep, stop_list.alias("stop_list"), tokens.alias("_tokens"))
+        .select(F.col(id_col), *keep, "stop_list", words.alias("words"))
     )
 
 

@@ -26,17 +26,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpool.config import DEFAULT_VOCAB_SIZE
 from docpool.functions.arrays import with_value_counts
 from docpool.functions.hashing import DEFAULT_NUM_FEATURES, term_bucket
+from docpool.operators.counts import ROW, explode_terms, inverse_doc_freq, smoothed_idf, term_share
 from docpool.runtime import cut_lineage, join_lookup, row_key, where_computed
 
-ROW = "_row"
-
-
 def _words(df: DataFrame, words_col: str) -> Column:
     return F.coalesce(F.col(words_col), F.array().cast("array<string>"))
 
@@ -46,15 +44,15 @@ def _words(df: DataFrame, words_col: str) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def term_totals(words_df: DataFrame, words_col: str = "words") -> DataFrame:
-    """``(term, total, df)``: occurrences of each term and the rows that contain it."""
-    tc = with_value_counts(words_df.select(_words(words_df, words_col).alias("_w")), "_w", "_tc", "term")
+def term_totals(words_df: DataFrame, words_col: str = "words", by: tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, term, total, df)``: occurrences of each term and the rows that contain it, in each group."""
+    tc = with_value_counts(words_df.select(*by, _words(words_df, words_col).alias("_w")), "_w", "_tc", "term")
     # Outer generators keep Spark from inferring a filter that would re-inline the
     # in-row sort below the generator; the null rows they add are dropped here.
     return (
-        tc.select(F.inline_outer("_tc"))
+        tc.select(*by, F.inline_outer("_tc"))
         .where(F.col("count").isNotNull())
-        .groupBy("term")
+        .groupBy(*by, "term")
         .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
     )
 
@@ -94,12 +92,37 @@ def ranked_terms(words_df: DataFrame, words_col: str = "words") -> DataFrame:
     )
 
 
+def commonest_terms(totals: DataFrame, cap: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The ``cap`` commonest terms of each group with their place from 0 in ``position``, ties by term.
+
+    The terms are first counted by their total, which gives few rows, to find
+    the total at which the cap falls. Only terms at or above it are sorted,
+    all groups in one global order, so that a large group is spread over tasks.
+    """
+    by = list(by)
+    totals = cut_lineage(totals)
+    levels = totals.groupBy(*by, "total").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*by).orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    least = (
+        levels.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0)))
+        .where(F.col("_above") < cap).groupBy(*by).agg(F.min("total").alias("_least"))
+    )
+    if not by:
+        kept = totals.where(F.col("total") >= (least.first()["_least"] or 0))
+        return index_in_order(kept, [F.desc("total"), F.asc("term")]).where(F.col("position") < cap)
+    kept = totals.join(least, by).where(F.col("total") >= F.col("_least")).drop("_least")
+    placed = index_in_order(kept, [*map(F.asc, by), F.desc("total"), F.asc("term")])
+    starts = placed.groupBy(*by).agg(F.min("position").alias("_start"))
+    placed = placed.join(starts, by).withColumn("position", F.col("position") - F.col("_start")).drop("_start")
+    return placed.where(F.col("position") < cap)
+
+
 @dataclass
 class Vocabulary:
-    """An exact vocabulary fitted on a corpus.
+    """An exact vocabulary fitted on a corpus, or one for each group of its rows.
 
-    ``table`` has ``term, idx int, total bigint, df bigint, idf double`` for
-    the kept terms; ``n_docs`` is the number of rows it was fitted on and
+    ``table`` has ``term, idx int, total bigint, df bigint, idf double`` (after the
+    columns that name the group) for the kept terms; ``n_docs`` is the number of rows it was fitted on and
     ``size_bytes`` the measured size used to decide on broadcasting.
     """
 
@@ -109,17 +132,24 @@ class Vocabulary:
 
 
 def fit_vocabulary(
-    words_df: DataFrame, words_col: str = "words", vocab_size: int = DEFAULT_VOCAB_SIZE
+    words_df: DataFrame, words_col: str = "words", vocab_size: int = DEFAULT_VOCAB_SIZE, by: tuple[str, ...] = ()
 ) -> Vocabulary:
-    """Index terms from 0 by falling total count (ties by term), keep the first ``vocab_size``."""
+    """Index terms from 0 by falling total count (ties by term), keep the first ``vocab_size``.
+
+    With ``by``, columns without nulls, each group of rows gets a vocabulary of its own that no
+    other group's rows influence.
+    """
     n_docs = words_df.count()
-    ranked = ranked_terms(words_df, words_col).where(F.col("position") < vocab_size)
+    ranked, n = commonest_terms(term_totals(words_df, words_col, by), vocab_size, by), F.lit(n_docs)
+    if by:
+        ranked, n = ranked.join(words_df.groupBy(*by).agg(F.count(F.lit(1)).alias("_docs")), list(by)), F.col("_docs")
     table = ranked.select(
+        *by,
         "term",
         F.col("position").cast("int").alias("idx"),
         "total",
         "df",
-        F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)).alias("idf"),
+        smoothed_idf(F.col("df"), n).alias("idf"),
     )
     table = cut_lineage(table)
     size = table.agg(F.sum(F.length("term") + 40)).first()[0] or 0
@@ -149,14 +179,8 @@ def fit_hashed_idf(
 ) -> HashedIdf:
     n_docs = words_df.count()
     buckets = F.array_distinct(F.transform(_words(words_df, words_col), lambda w: term_bucket(w, num_features)))
-    table = (
-        words_df.select(F.explode_outer(buckets).alias("idx"))
-        .where(F.col("idx").isNotNull())
-        .groupBy("idx")
-        .agg(F.count(F.lit(1)).alias("df"))
-        .withColumn("idf", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)))
-    )
-    return HashedIdf(table, n_docs, num_features)
+    used = words_df.select(F.explode_outer(buckets).alias("idx")).where(F.col("idx").isNotNull())
+    return HashedIdf(inverse_doc_freq(used, n_docs, "idx", None), n_docs, num_features)
 
 
 def hashed_term_index(
@@ -204,21 +228,6 @@ def _regroup(exploded: DataFrame, id_col: str, carry: list[str], aggs: list[Colu
     return exploded.groupBy(ROW).agg(F.first(id_col).alias(id_col), *firsts, *aggs)
 
 
-def _explode_with_carry(df: DataFrame, arr: str, id_col: str, scalars: list[str], carry: list[str]) -> DataFrame:
-    """One row per array element; large columns in ``carry`` ride only on the first element."""
-    exploded = df.select(
-        ROW, id_col, *scalars, *carry, F.posexplode_outer(arr).alias("_pos", "_e")
-    )
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return exploded.select(
-        ROW,
-        id_col,
-        *scalars,
-        *[F.when(first, F.col(c)).alias(c) for c in carry],
-        "_e.*",
-    )
-
-
 def tfidf_hashed(
     words_df: DataFrame,
     idf: HashedIdf,
@@ -235,9 +244,9 @@ def tfidf_hashed(
     counted = term_counts_hashed(words_df, id_col, words_col, idf.num_features, keep_words=True)
     counted = row_key(counted).withColumn("_n", F.size(_words(counted, words_col)))
     carry = [words_col] if keep_words else []
-    ex = _explode_with_carry(counted, "counts", id_col, ["_n"], carry)
+    ex = explode_terms(counted, "counts", id_col, ["_n"], carry)
     ex = join_lookup(ex, idf.table.select("idx", F.col("idf").alias("_idf")), "idx", "left", idf.size_bytes)
-    weight = F.col("count") / F.col("_n") * F.coalesce(F.col("_idf"), idf.default_idf())
+    weight = term_share(F.col("count"), F.col("_n")) * F.coalesce(F.col("_idf"), idf.default_idf())
     entry = F.when(F.col("idx").isNotNull(), F.struct(F.col("idx"), weight.alias("weight")))
     out = _regroup(ex, id_col, carry, [F.collect_list(entry).alias("_l")])
     return out.select(id_col, *carry, F.array_sort("_l").alias(out_col))
@@ -249,17 +258,18 @@ def vocab_term_counts(
     id_col: str = "ad_id",
     words_col: str = "words",
     keep_words: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, [words], vocab_total, entries)``: per vocabulary term of the row, sorted by idx.
+    """``(id, *by, [words], vocab_total, entries)``: per vocabulary term of the row, sorted by idx.
 
     ``entries`` is ``array<struct<idx, term, count, idf>>``; terms cut from the
     vocabulary are left out of it and of ``vocab_total``.
     """
-    df = words_df.select(F.col(id_col), _words(words_df, words_col).alias(words_col))
+    df = words_df.select(F.col(id_col), *by, _words(words_df, words_col).alias(words_col))
     df = row_key(with_value_counts(df, words_col, "_tc", "term"))
     carry = [words_col] if keep_words else []
-    ex = _explode_with_carry(df, "_tc", id_col, [], carry)
-    ex = join_lookup(ex, vocab.table.select("term", "idx", "idf"), "term", "left", vocab.size_bytes)
+    ex = explode_terms(df, "_tc", id_col, list(by), carry)
+    ex = join_lookup(ex, vocab.table.select(*by, "term", "idx", "idf"), [*by, "term"], "left", vocab.size_bytes)
     known = F.col("idx").isNotNull()
     entry = F.when(known, F.struct("idx", "term", "count", "idf"))
     out = _regroup(
@@ -269,9 +279,10 @@ def vocab_term_counts(
         [
             F.coalesce(F.sum(F.when(known, F.col("count"))), F.lit(0)).alias("vocab_total"),
             F.collect_list(entry).alias("_l"),
+            *[F.first(c).alias(c) for c in by],
         ],
     )
-    return out.select(id_col, *carry, "vocab_total", F.array_sort("_l").alias("entries"))
+    return out.select(id_col, *by, *carry, "vocab_total", F.array_sort("_l").alias("entries"))
 
 
 def tfidf_vocab(
@@ -281,18 +292,19 @@ def tfidf_vocab(
     words_col: str = "words",
     out_col: str = "tfidf",
     keep_words: bool = True,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, [words], out_col)``: sorted ``(idx, term, weight)`` per vocabulary term of the row."""
-    counted = vocab_term_counts(words_df, vocab, id_col, words_col, keep_words)
+    """``(id, *by, [words], out_col)``: sorted ``(idx, term, weight)`` per vocabulary term of the row."""
+    counted = vocab_term_counts(words_df, vocab, id_col, words_col, keep_words, by)
     total = F.col("vocab_total")
     weights = F.transform(
         "entries",
         lambda e: F.struct(
-            e["idx"].alias("idx"), e["term"].alias("term"), (e["count"] / total * e["idf"]).alias("weight")
+            e["idx"].alias("idx"), e["term"].alias("term"), (term_share(e["count"], total) * e["idf"]).alias("weight")
         ),
     )
     carry = [words_col] if keep_words else []
-    return counted.select(id_col, *carry, weights.alias(out_col))
+    return counted.select(id_col, *by, *carry, weights.alias(out_col))
 
 
 def stale_weight_indices(

@@ -155,6 +155,18 @@ def tfidf_vocab_small_cap(spark, data_dir):
     return TM.tfidf_vocab(words, TM.fit_vocabulary(words, vocab_size=5000), keep_words=False)
 
 
+def tfidf_title_boosted(spark, data_dir):
+    from docpool.plans.jobs import tfidf_boosted
+
+    return tfidf_boosted(_posts(spark, data_dir))
+
+
+def per_language_tfidf(spark, data_dir):
+    from docpool.plans.jobs import tfidf_by_language
+
+    return tfidf_by_language(_posts(spark, data_dir))
+
+
 def hashed_term_index(spark, data_dir):
     return TM.hashed_term_index(_scoring(spark, data_dir))
 
@@ -534,6 +546,34 @@ def embed_latest_tfidf_hashed_job(spark, data_dir):
     return job(_posts(spark, data_dir), _dictionary(spark, data_dir), fresh_path(spark, "embed-latest"))
 
 
+def embed_title_boosted_job(spark, data_dir):
+    from docpool.plans.jobs import embed_boosted_job as job
+
+    return job(_posts(spark, data_dir), _dictionary(spark, data_dir), fresh_path(spark, "word-index"),
+               fresh_path(spark, "term-weights"), fresh_path(spark, "embed-boosted"))
+
+
+def train_save_and_score_job(spark, data_dir):
+    """Train on the stored ads, then score the raw dump with nothing but the saved vectors."""
+    from docpool.plans.jobs import score_with_saved_job, train_and_save_job
+
+    model = fresh_path(spark, "word-vectors")
+    train_and_save_job(_posts(spark, data_dir), model)
+    return score_with_saved_job(read_json_corpus(spark, data_dir), model, fresh_path(spark, "scored"))
+
+
+def embed_per_language_job(spark, data_dir):
+    from docpool.plans.jobs import embed_by_language_job as job
+
+    return job(_posts(spark, data_dir), fresh_path(spark, "embed-languages"))
+
+
+def compare_ad_embeddings(spark, data_dir):
+    from docpool.plans.jobs import compare_embeddings
+
+    return compare_embeddings(_posts(spark, data_dir), _dictionary(spark, data_dir))
+
+
 # --- streams ---------------------------------------------------------------
 
 
@@ -593,6 +633,16 @@ def stream_tfidf_hashed_fixed_idf(spark, data_dir):
                           _stream_of(spark, data_dir, "ad_weights"), idf)
 
 
+def embed_tfidf_vocab_streaming(spark, data_dir):
+    """Vectors of the dump's ads as they arrive, weighted by a vocabulary fitted once on the stored ads."""
+    from docpool.sources.models import frozen_vocabulary
+    from docpool.streaming import jobs as S
+
+    vocab = frozen_vocabulary(spark, fresh_path(spark, "vocabulary"), lambda: TM.fit_vocabulary(_scoring(spark, data_dir)))
+    return _stream_result(spark, S.stream_embed_vocab, "stream-vocab", "ad_id string, vec array<double>",
+                          _stream_of(spark, data_dir, "raw_ad_lines"), _dictionary(spark, data_dir), vocab)
+
+
 def stream_convert_json_corpus(spark, data_dir):
     from pyspark.sql.types import _parse_datatype_string
 

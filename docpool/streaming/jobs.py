@@ -138,6 +138,18 @@ def stream_tfidf_hashed_fixed_idf(stream: DataFrame, idf: TM.HashedIdf, output:
     )
 
 
+def stream_embed_vocab(stream: DataFrame, dictionary: P.Dictionary, vocab: TM.Vocabulary, output: str, checkpoint: str) -> None:
+    """Append vectors of arriving dump lines, weighted by a vocabulary that the stream never changes.
+
+    Take ``vocab`` from :func:`docpool.sources.models.frozen_vocabulary`, so that
+    a stream that is started again keeps the terms and weights it began with.
+    """
+    def embed(batch: DataFrame) -> DataFrame:
+        return P.embed_tfidf_vocab(PP.scoring_words(J.read_json_corpus(batch)), dictionary, vocab)
+
+    run_per_batch(stream, append_per_batch(embed, output), checkpoint, "stream_embed_vocab")
+
+
 def stream_convert_json_corpus(stream: DataFrame, corpus: str, quarantine: str, checkpoint: str) -> None:
     """Append parsed ``(ad_id, body)`` rows to the corpus and bad lines to the quarantine."""
 
