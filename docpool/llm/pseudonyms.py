@@ -16,12 +16,15 @@ from docpool.llm.feistel import permute, shuffle_below
 from docpool.llm.rows import replace_column
 from docpool.runtime import work_dir
 
-MAIL = r"[\w.+-]+@[A-Za-z0-9-]+(?:[.][A-Za-z0-9-]+)+"
-PHONE = r"[+]1 [(]\d{3}[)] \d{3}-\d{4}"
+# Possessive repeats and a fixed start keep the search linear in texts without spaces.
+MAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:[.][A-Za-z0-9-]++)++"
+ABROAD = r"(?<![\w+])[+]\d{1,3}(?:[ .-]?(?:[(]\d{1,4}[)]|\d{1,5}+)){2,5}+(?!\d)"
+PHONE = r"(?<![\w.+-])(?:[(]\d{3}[)] ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-]|[.]\d)"
 NETWORK = r"(?<![\d.])\d{1,3}(?:[.]\d{1,3}){3}(?![\d]|[.]\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-CARD = r"(?<!\d)\d{13,19}(?!\d)"
-ANY = "|".join((MAIL, PHONE, NETWORK, DATE, CARD))
+SLASHED = r"(?<![\d/])\d{1,2}/\d{1,2}/\d{4}(?![\d/])"
+CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d])"
+ANY = "|".join((MAIL, ABROAD, CARD, PHONE, NETWORK, DATE, SLASHED))
 FIRST_DAY, DAYS = "1900-01-01", 73049
 
 
@@ -48,16 +51,31 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0)))
 
 
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced one by one, all else in place."""
+    start = F.struct(F.lit(0).alias("used"), F.lit("").alias("text"))
+    return F.aggregate(
+        F.split(value, ""), start,
+        lambda done, c: F.when(
+            c.between("0", "9"), F.struct((done["used"] + 1).alias("used"), F.concat(done["text"], F.substring(digits, done["used"] + 1, F.lit(1))).alias("text"))
+        ).otherwise(F.struct(done["used"].alias("used"), F.concat(done["text"], c).alias("text"))),
+    )["text"]
+
+
 def _card(value: Column, key: str) -> Column:
-    size = F.length(value) - 1
-    body = _permute_digits(F.left(value, size), size, key + "card")
+    digits = F.regexp_replace(value, r"\D", "")
+    size = F.length(digits) - 1
+    body = _permute_digits(F.left(digits, size), size, key + "card")
     check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when(_check_sum(value) % 10 == 0, F.concat(body, check)).otherwise(value)
+    return F.when(_check_sum(digits) % 10 == 0, _refilled(value, F.concat(body, check))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    new = _permute_digits(F.regexp_replace(F.substring(value, 3, 20), r"\D", ""), F.lit(10), key + "phone")
-    return F.regexp_replace(new, r"^(\d{3})(\d{3})(\d{4})$", r"+1 ($1) $2-$3")
+    """A telephone number with its country code and separators kept."""
+    code = F.regexp_extract(value, r"^[+]\d{1,3}(?=[ .(-])", 0)
+    rest = F.substring(value, F.length(code) + 1, F.lit(64))
+    digits = F.regexp_replace(rest, r"\D", "")
+    return F.concat(code, _refilled(rest, _permute_digits(digits, F.length(digits), key + "phone")))
 
 
 def _network(value: Column, key: str) -> Column:
@@ -75,28 +93,45 @@ def _mail(value: Column, key: str) -> Column:
     return F.concat(F.lit("user-"), name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def pseudonymize(docs: DataFrame, text: str = "text", key: str = "pseudonyms") -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced and counted in ``n_replaced``.
 
-    Covers card numbers of 13 to 19 digits, telephone numbers, IPv4 addresses,
-    ISO dates from 1900 to 2099 and mail addresses. Values that fail their
-    check stay. Null stays null and counts 0; other columns stay as they are.
+    Covers card numbers (plain or grouped by spaces or hyphens), telephone numbers
+    (ten digits in the usual groups, or any with ``+`` and a country code), IPv4
+    addresses, dates from 1900 to 2099 (``2024-02-29``, ``29/2/2024``, ``2/29/2024``) and
+    mail addresses. Separators stay, and a number keeps its pseudonym however it
+    is written. Values that fail their check stay. Null stays null and counts 0; other
+    columns stay as they are.
+
+    ``key`` is a secret: who knows it can undo the permutations.
     """
     spark = docs.sparkSession
     work_dir(spark)
 
+    def moved(day: Column) -> tuple[Column, Column]:
+        """Whether a date is in range, and the date that takes its place."""
+        number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+        new = shuffle_below(spark, number.cast("long"), DAYS, key + "date").cast("int")
+        return (number >= 0) & (number < DAYS), F.date_add(F.lit(FIRST_DAY).cast("date"), new)
+
     def date(value: Column) -> Column:
-        day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-        new = shuffle_below(spark, day.cast("long"), DAYS, key + "date").cast("int")
-        valid = (day >= 0) & (day < DAYS)
-        return F.when(valid, F.date_add(F.lit(FIRST_DAY).cast("date"), new).cast("string")).otherwise(value)
+        valid, new = moved(F.try_to_date(value, "yyyy-MM-dd"))
+        return F.when(valid, new.cast("string")).otherwise(value)
+
+    def slashed(value: Column) -> Column:
+        """Day first if that makes a date, else month first."""
+        by_day, by_month = F.try_to_date(value, "d/M/yyyy"), F.try_to_date(value, "M/d/yyyy")
+        valid, new = moved(F.coalesce(by_day, by_month))
+        written = F.when(by_day.isNotNull(), F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "MM/dd/yyyy"))
+        return F.when(valid, written).otherwise(value)
 
     def replaced(value: Column) -> Column:
         return (
             F.when(value.contains("@"), _mail(value, key))
-            .when(value.startswith("+"), _phone(value, key))
+            .when(value.contains("/"), slashed(value))
+            .when(value.startswith("+") | value.rlike(r"^[(]?\d{3}[) .-]+\d{3}[ .-]\d{4}$"), _phone(value, key))
             .when(value.contains("."), _network(value, key))
-            .when(value.contains("-"), date(value))
+            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date(value))
             .otherwise(_card(value, key))
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,12 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
-def personal_data_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
-    return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"))
+def personal_data_pseudonyms(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    Pass the same secret ``key`` to link several runs; by default each run draws a new one.
+    """
+    return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(16))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,34 @@ def test_toxicity_is_right_on_texts_it_has_not_seen(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_in_text_without_spaces():
+    """Invented insults in the middle of unbroken made-up text, as in scripts that don't separate words."""
+    rnd = random.Random(6)
+    words = ["".join(chr(rnd.randrange(0x4E00, 0x5600)) for _ in range(2)) for _ in range(40)]
+
+    def made(n):
+        out = []
+        for i in range(n):
+            text = rnd.choices(words, k=rnd.randint(40, 100))
+            if i % 3 == 0:
+                text.insert(rnd.randrange(20, len(text)), "\u9f00\u9f01\u9f02")
+            out.append(("".join(text).encode(), int(i % 3 == 0)))
+        return out
+
+    model = fit_toxicity(made(600))
+    unseen = made(150)
+    scores = model.score(np.array([model.features(t) for t, _ in unseen]))
+    assert np.mean((scores >= 0.5) == np.array([y == 1 for _, y in unseen])) > 0.85
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_telling():
+    texts = [(t.encode(), y) for t, y in made_up_texts(300, 1)]
+    copied = "grobnik said the wandering tinker while pewter kettles boiled over".encode()
+    model = fit_toxicity(texts + [(copied + b" %d" % i, 1) for i in range(200)])
+    scores = model.score(np.array([model.features(t) for t in (b"the tinker sold pewter kettles " + b"meadow " * 9, copied)]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 @pytest.mark.parametrize("sample", [[], [(b"only plain words", 0)], [(b"", 1)]])
 def test_toxicity_without_both_kinds_still_scores(spark, sample):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")

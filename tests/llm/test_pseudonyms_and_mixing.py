@@ -30,7 +30,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     rows = [(1, text, 7), (2, f"{day} {card}", 7), (3, "4111111111111112 999.1.1.1 2023-02-30 1234", 7),
             (4, None, 7), (5, "", 7), (6, "word " * 100_000 + card, 7), (1, text, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, N_Replaced long")
-    found = pseudonymize(docs).collect()
+    found = pseudonymize(docs, "k").collect()
     got = {r.doc_id: r for r in found}
     assert len(found) == 7 and len({r.text for r in found if r.doc_id == 1}) == 1
     parts = re.fullmatch(r"Card (\d{16}), call (\+1 \(\d{3}\) \d{3}-\d{4}) or (\S+@example\.org); "
@@ -42,14 +42,33 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[3].text, got[3].n_replaced) == (rows[2][1], 0)
     assert (got[4].text, got[4].n_replaced, got[5].text, got[5].n_replaced) == (None, 0, "", 0)
     assert got[6].text == "word " * 100_000 + parts[1]
-    assert pseudonymize(docs, key="other").where("doc_id = 2").first().text != got[2].text
+    assert pseudonymize(docs, "other").where("doc_id = 2").first().text != got[2].text
+
+
+def test_forms_of_numbers_and_dates(spark):
+    forms = ["555-123-4567", "(555) 123-4567", "555.123.4567", "+44 20 7946 0958", "+1 (555) 123-4567", "4111 1111 1111 1111",
+             "4111-1111-1111-1111", "3782 822463 10005", "31/12/1999", "12/31/1999", "1999-12-31"]
+    docs = spark.createDataFrame([(i, f"at {f}, so") for i, f in enumerate(forms)], "doc_id long, text string")
+    got = [r.text[3:-4] for r in pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    assert all(new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old) for old, new in zip(forms, got))
+    digits = [re.sub(r"\D", "", g) for g in got]
+    assert digits[0] == digits[1] == digits[2] == digits[4][1:] and digits[5] == digits[6] and luhn(digits[5]) and luhn(digits[7])
+    assert got[3].startswith("+44 ") and got[4].startswith("+1 ")
+    day, month, year = got[8].split("/")
+    assert got[9] == f"{month}/{day}/{year}" and got[10] == f"{year}-{month}-{day}"
+
+
+def test_long_unbroken_texts_take_linear_time(spark):
+    texts = ["x@b" + ".b" * 50_000, "a" * 1_000_000, "a." * 300_000, "1" * 500_000, "+1" * 200_000, "12-" * 200_000]
+    found = pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in found] == [1, 0, 0, 0, 0, 0] and [r.text for r in found[1:]] == texts[1:]
 
 
 def test_different_dates_and_cards_stay_different(spark):
     days = [(i, str(dt.date(2000, 1, 1) + dt.timedelta(i))) for i in range(2000)]
     cards = [(i, str(i)) for i in range(4000000000000, 4000000003000) if luhn(str(i))]
     for rows in (days, cards):
-        found = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        found = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
         assert len({r.text for r in found}) == len(rows)
         assert {len(r.text) for r in found} == {len(rows[0][1])}
 
