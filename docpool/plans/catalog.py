@@ -574,6 +574,55 @@ def compare_ad_embeddings(spark, data_dir):
     return compare_embeddings(_posts(spark, data_dir), _dictionary(spark, data_dir))
 
 
+def embed_sif_job(spark, data_dir):
+    """Vectors with smooth inverse frequency weights, so that ads without common ground don't look alike."""
+    from docpool.operators.smooth_weights import embed_smoothed
+
+    vecs = embed_smoothed(_scoring(spark, data_dir), _dictionary(spark, data_dir))
+    return C.write_result(vecs, fresh_path(spark, "embed-smoothed"))
+
+
+# --- filing, previews and profiles of current ads ----------------------------
+
+
+def _current(spark, data_dir, *columns):
+    """The latest version of each ad; only the columns that are asked for are read."""
+    from docpool.operators.versions import latest_ad_versions as latest
+
+    return latest(_posts(spark, data_dir).select("ad_id", "crawled_at", *columns))
+
+
+def suggest_ad_category(spark, data_dir):
+    """For each ad without a site section, the section whose ads are closest to it."""
+    from docpool.operators.sections import suggest_sections
+
+    d = _dictionary(spark, data_dir)
+    words = PP.scoring_words(_current(spark, data_dir, "category", "body"), keep=("category",))
+    return suggest_sections(P.embed_mean(words, d, carry=("category",)), d.dim)
+
+
+def advertiser_term_drift(spark, data_dir):
+    """How much each advertiser's choice of words changed from one posting month to the next."""
+    from docpool.operators.profiles import term_drift
+
+    ads = _current(spark, data_dir, "advertiser_id", "posted_at", "body")
+    return term_drift(PP.scoring_words(ads, keep=("advertiser_id", "posted_at")))
+
+
+def ad_key_sentences(spark, data_dir):
+    """One sentence of each ad as its preview in search results."""
+    from docpool.operators.key_sentences import key_sentences
+
+    return key_sentences(_current(spark, data_dir, "body"), _dictionary(spark, data_dir))
+
+
+def word_vector_neighbors(spark, data_dir):
+    """The ten nearest words of each dictionary word, to audit word vectors before they are pooled."""
+    from docpool.operators.word2vec import word_neighbours
+
+    return word_neighbours(read_table(spark, data_dir, "word_vectors"))
+
+
 # --- streams ---------------------------------------------------------------
 
 
