@@ -55,12 +55,16 @@ class VersionedTable:
     def _folder(batch_id) -> str:
         return f"b{batch_id}"
 
-    def read(self) -> DataFrame:
-        """The current rows: one per key."""
+    def read(self, without: str | None = None) -> DataFrame:
+        """The current rows: one per key; ``without`` names a batch to leave out."""
         cols = [f.name for f in self.schema.fields]
-        stored = self._stored().select(*cols)
+        stored = self._stored(without).select(*cols)
         return latest_by_key(stored, self.key, self.version_col)
 
+    def read_batch(self, batch_id) -> DataFrame:
+        """The rows that one batch brought up to date."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={self._folder(batch_id)}")
+
     def newer_rows(self, batch: DataFrame, batch_id) -> DataFrame:
         """Rows of ``batch`` (latest per key) whose version beats every other batch's row."""
         latest = latest_by_key(batch, self.key, self.version_col)

@@ -582,6 +582,13 @@ def embed_sif_job(spark, data_dir):
     return C.write_result(vecs, fresh_path(spark, "embed-smoothed"))
 
 
+def embed_phrases_job(spark, data_dir):
+    """Vectors of ads in which names and other fixed phrases are words of their own."""
+    from docpool.plans.jobs import embed_phrases_job as job
+
+    return job(_posts(spark, data_dir), fresh_path(spark, "embed-phrases"))
+
+
 # --- filing, previews and profiles of current ads ----------------------------
 
 
@@ -609,6 +616,17 @@ def advertiser_term_drift(spark, data_dir):
     return term_drift(PP.scoring_words(ads, keep=("advertiser_id", "posted_at")))
 
 
+def evaluate_ad_vectors_job(spark, data_dir):
+    """How well mean vectors tell the site section of ads from advertisers that the model never saw."""
+    from docpool.operators.evaluation import predict_labels
+    from docpool.operators.sections import section
+
+    ads = _current(spark, data_dir, "advertiser_id", "category", "body").withColumn("section", section(F.col("category")))
+    words = PP.scoring_words(ads.where("section IS NOT NULL"), keep=("advertiser_id", "section"))
+    vecs = P.embed_mean(words, _dictionary(spark, data_dir), carry=("advertiser_id", "section"))
+    return predict_labels(vecs, "section", "advertiser_id")
+
+
 def ad_key_sentences(spark, data_dir):
     """One sentence of each ad as its preview in search results."""
     from docpool.operators.key_sentences import key_sentences
@@ -725,3 +743,12 @@ def stream_upsert_ad_embeddings(spark, data_dir):
     S.stream_upsert_ad_embeddings(_stream_of(spark, data_dir, "ad_posts"), table, _dictionary(spark, data_dir),
                                   fresh_path(spark, "stream-upsert-ckpt"))
     return table.read()
+
+
+def stream_current_idf(spark, data_dir):
+    """The IDF of current ads, kept by a stream in which new versions take back the terms of old ones."""
+    from docpool.streaming import current_terms as S
+
+    folder = fresh_path(spark, "stream-current-terms")
+    S.stream_document_frequencies(_stream_of(spark, data_dir, "ad_posts"), folder, fresh_path(spark, "stream-current-ckpt"))
+    return S.current_idf(spark, folder)

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docpool.config import EmbedConfig
+from docpool.functions.text import remove_stop_words
 from docpool.operators import languages as L
 from docpool.operators import pooling as P
 from docpool.operators import preprocess as PP
 from docpool.operators import terms as TM
 from docpool.operators.comparison import own_and_other_similarity, text_parts
 from docpool.operators.counts import fit_term_index, tfidf_of_counts
+from docpool.operators.phrases import find_phrases, join_phrases
 from docpool.operators.versions import latest_ad_versions
 from docpool.operators.word2vec import fit_word_vectors
 from docpool.runtime import cut_lineage
@@ -179,6 +181,15 @@ def embed_by_language_job(posts: DataFrame, result_path: str | None, cfg: EmbedC
     return write_result(L.named(vecs), result_path)
 
 
+def embed_phrases_job(posts: DataFrame, result_path: str | None, cfg: EmbedConfig = EmbedConfig()) -> DataFrame:
+    """``(id, tokens, words, vec)``: phrases are found over all rows and joined before word vectors are trained."""
+    tokens = PP.training_words(posts, cfg.id_col, cfg.doc_col)
+    joined = cut_lineage(join_phrases(tokens, find_phrases(tokens), cfg.id_col))
+    dictionary = P.load_dictionary(cut_lineage(fit_word_vectors(joined, "words", cfg.word2vec)))
+    words = joined.select(cfg.id_col, F.col("words").alias("tokens"), remove_stop_words(F.col("words"), cfg.language).alias("words"))
+    return write_result(P.embed_mean(words, dictionary, cfg.id_col, carry=("tokens", "words")), result_path)
+
+
 def compare_embeddings(posts: DataFrame, dictionary: P.Dictionary, cfg: EmbedConfig = EmbedConfig()) -> DataFrame:
     """``(method, n_ads, own_cosine, other_cosine)`` for plain, hashed and exact TF-IDF vectors of titles and bodies.
 
