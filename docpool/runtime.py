@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 # Largest lookup table, in bytes, that is shipped whole to every executor.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Scans with fewer partitions are small: at the usual 128 MB each, less than 8 GB.
+SMALL_SCAN = 64
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -82,10 +84,13 @@ def join_lookup(
 def row_key(df: DataFrame, name: str = "_row") -> DataFrame:
     """Add a surrogate key that tells apart rows with equal ids.
 
-    The key is only ever used inside one lineage (scan, explode, aggregate), so
-    a task that is re-run regenerates the same keys for the same rows.
+    The key numbers the rows of each partition. After a shuffle, rows arrive in
+    another order each time, and a task that is repeated on a lost executor would
+    give them other keys than its first run did. So each partition is first sorted
+    by a hash of its rows; rows with equal hashes are equal and may change places.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    hashed = [f"`{f.name}`" for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return df.sortWithinPartitions(F.xxhash64(*hashed)).withColumn(name, F.monotonically_increasing_id())
 
 
 def where_computed(df: DataFrame, condition) -> DataFrame:
@@ -103,14 +108,14 @@ def where_computed(df: DataFrame, condition) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+    """Spread a small scan that has fewer partitions than the cluster has cores.
 
     A small table stored as one Parquet row group is read by a single task,
     which then runs all the text work alone. Such a scan is redistributed
-    round-robin over every core; a large scan already has more partitions
-    than cores and is returned unchanged, so no shuffle is added at scale.
+    round-robin. A scan of ``SMALL_SCAN`` partitions or more is returned
+    unchanged on a cluster of any size, so no large table is shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN):
+        return df.repartition(min(cores, SMALL_SCAN))
     return df
