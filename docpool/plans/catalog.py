@@ -634,6 +634,17 @@ def ad_key_sentences(spark, data_dir):
     return key_sentences(_current(spark, data_dir, "body"), _dictionary(spark, data_dir))
 
 
+def match_wanted_ads(spark, data_dir):
+    """For each ad of the section "wanted", the ten ads of other advertisers whose words fit it best."""
+    from docpool.operators.matching import match_offers
+    from docpool.operators.sections import section
+
+    ads = _current(spark, data_dir, "advertiser_id", "category", "title", "body").withColumn(
+        "text", F.concat_ws("\n", "title", "body"))
+    words = PP.scoring_words(ads, doc_col="text", keep=("advertiser_id", "category"))
+    return match_offers(words, section(F.col("category")) == "wanted")
+
+
 def word_vector_neighbors(spark, data_dir):
     """The ten nearest words of each dictionary word, to audit word vectors before they are pooled."""
     from docpool.operators.word2vec import word_neighbours
