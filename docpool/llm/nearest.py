@@ -1,6 +1,9 @@
 """Nearest vectors by inner product, through a tree of k-means clusters.
 
-The tree is fitted on a bounded sample; every vector is then filed under a leaf.
+The tree is first fitted on a bounded sample, and every vector is filed under a
+leaf. Leaves that turn out too full get trees of their own, each fitted in a task
+on a bounded sample of the leaf, until no leaf holds much more than the square
+root of all rows. So both the leaves and their sizes grow slower than the table.
 An extra component makes all vectors equally long, which turns the largest
 inner product into the smallest distance. A query visits leaves best bin first:
 a priority queue holds the clusters passed by, and the nearest one is opened
@@ -9,7 +12,8 @@ vectors are found by a full scan, and visits are widened until the share of
 neighbours met reaches the target.
 
 Leaves lie in blocks of bounded size. A block's vectors are loaded into one task
-and the queries that visit it stream past them. Equal vectors are ranked by id
+and the queries that visit it stream past them; a block that very many queries
+visit is loaded into several tasks, each with a part of them. Equal vectors are ranked by id
 beforehand: at most ``k + 1`` of them can ever be among the results.
 """
 
@@ -33,61 +37,79 @@ BRANCHES = 8
 LEAF = 60
 BLOCK = 16_384
 QUERY_ROWS = 256
+QUERIES_PER_TASK = 16_384
 
 
 class ClusterTree:
     """Cluster centres and their children; node 0 is the root, and leaves are numbered from left to right."""
 
-    def __init__(self, sample: np.ndarray, longest: float):
+    def __init__(self, sample: np.ndarray, longest: float, most: int = LEAF):
+        """Fit on ``sample``; clusters of up to ``most`` of its points are not split."""
         self.longest = longest
         self.centres: list[np.ndarray] = []
         self.children: list[list[int]] = []
-        self.leaf: list[int] = []
-        self.n_leaves = 0
-        self._grow(self.lengthen(sample), np.random.default_rng(1))
-        self.matrix = np.array(self.centres)
-        self.squares = (self.matrix**2).sum(axis=1)
-        self.table = np.array([c + [-1] * (BRANCHES - len(c)) for c in self.children])
+        self._grow(self.lengthen(sample), np.random.default_rng(1), most)
+        self._number()
 
     def lengthen(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors with the component that brings all of them to one length."""
         rest = np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0)
         return np.column_stack([vectors, np.sqrt(rest)])
 
-    def _grow(self, points: np.ndarray, random: np.random.Generator) -> int:
+    def _grow(self, points: np.ndarray, random: np.random.Generator, most: int) -> int:
         node = len(self.centres)
         self.centres.append(points.mean(axis=0))
         self.children.append([])
-        self.leaf.append(-1)
-        parts = _k_means(points, random) if len(points) > LEAF else []
+        parts = _k_means(points, random) if len(points) > max(most, BRANCHES) else []
         if len(parts) > 1:
-            self.children[node] = [self._grow(part, random) for part in parts]
-        else:
-            self.leaf[node] = self.n_leaves
-            self.n_leaves += 1
+            self.children[node] = [self._grow(part, random, most) for part in parts]
         return node
 
-    def _distances(self, points: np.ndarray) -> np.ndarray:
-        """Squared distances to all centres, without the part that is the same for all of them."""
-        return self.squares - 2 * points @ self.matrix.T
+    def _number(self) -> None:
+        """Number the leaves and lay out the nodes as arrays."""
+        self.leaf, self.n_leaves, open_ = np.full(len(self.centres), -1), 0, [0]
+        while open_:
+            node = open_.pop()
+            open_ += reversed(self.children[node])
+            if not self.children[node]:
+                self.leaf[node] = self.n_leaves
+                self.n_leaves += 1
+        self.matrix = np.array(self.centres)
+        self.squares = (self.matrix**2).sum(axis=1)
+        self.table = np.array([c + [-1] * (BRANCHES - len(c)) for c in self.children])
+
+    def graft(self, trees: dict[int, tuple[list[np.ndarray], list[list[int]]]]) -> None:
+        """Put trees, given as centres and children, in place of leaves. All leaves get new numbers."""
+        nodes = np.flatnonzero(self.leaf >= 0)
+        for node in nodes[np.argsort(self.leaf[nodes])].tolist():
+            if self.leaf[node] in trees:
+                centres, children = trees[self.leaf[node]]
+                # The tree's root is the leaf's own node.
+                base = len(self.centres) - 1
+                moved = [[base + c for c in own] for own in children]
+                self.children[node] = moved[0]
+                self.children += moved[1:]
+                self.centres += centres[1:]
+        self._number()
 
     def file(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector: always on to the nearest child."""
-        distance = np.column_stack([self._distances(self.lengthen(vectors)), np.full(len(vectors), np.inf)])
-        rows, at = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        points, at = self.lengthen(vectors), np.zeros(len(vectors), np.int64)
         while True:
-            options = self.table[at]
-            inner = options[:, 0] >= 0
-            if not inner.any():
-                return np.array(self.leaf)[at]
-            nearest = options[rows, distance[rows[:, None], options].argmin(axis=1)]
-            at = np.where(inner, nearest, at)
+            inner = np.flatnonzero(self.table[at, 0] >= 0)
+            if not len(inner):
+                return self.leaf[at]
+            options = self.table[at[inner]]
+            # Squared distances, without the part that is the same for all centres.
+            distance = self.squares[options] - 2 * np.einsum("rd,rcd->rc", points[inner], self.matrix[options])
+            distance[options < 0] = np.inf
+            at[inner] = options[np.arange(len(inner)), distance.argmin(axis=1)]
 
     def visits(self, queries: np.ndarray, most: int) -> Iterator[list[int]]:
         """The first ``most`` leaves of each query, best bin first."""
-        flat = np.column_stack([queries, np.zeros(len(queries))])
-        for distance in self._distances(flat):
-            distance = distance.tolist()
+        leaf = self.leaf.tolist()
+        for query in np.column_stack([queries, np.zeros(len(queries))]):
+            distance = (self.squares - 2 * self.matrix @ query).tolist()
             found, queue = [], [(0.0, 0)]
             while queue and len(found) < most:
                 _, node = heappop(queue)
@@ -96,7 +118,7 @@ class ClusterTree:
                     for other in others:
                         heappush(queue, (distance[other], other))
                     node = nearest
-                found.append(self.leaf[node])
+                found.append(leaf[node])
             yield found
 
 
@@ -173,6 +195,50 @@ def _file(tree: ClusterTree):
     return run
 
 
+def _fit_leaf(longest: float, most: int, sizes: dict[int, int]):
+    """A sample of one full leaf to the nodes of a tree that splits it into leaves of about ``most`` rows."""
+    def run(table: pa.Table) -> pa.Table:
+        leaf = table["leaf"][0].as_py()
+        sample = _matrix(table.sort_by("id")["vector"].combine_chunks())
+        tree = ClusterTree(sample, longest, most * len(sample) // sizes[leaf])
+        return pa.table({"leaf": pa.array([leaf] * len(tree.centres), pa.int32()),
+                         "node": pa.array(range(len(tree.centres)), pa.int32()),
+                         "children": pa.array(tree.children, pa.list_(pa.int32())),
+                         "centre": pa.array(tree.centres, pa.list_(pa.float64()))})
+
+    return run
+
+
+def build_index(distinct: DataFrame, longest: float, sample: np.ndarray,
+                most_sampled: int) -> tuple[ClusterTree, DataFrame, dict[int, int]]:
+    """A tree, all rows ``(id, vector, leaf)`` and the leaves' sizes; full leaves are split until none is left.
+
+    A leaf is full beyond twice the square root of all rows. One whose vectors
+    k-means can't tell apart stays as it is.
+    """
+    tree = ClusterTree(sample, longest)
+    while True:
+        index = cut_lineage(distinct.mapInArrow(_file(tree), "id long, vector array<double>, leaf int"))
+        sizes = dict(index.groupBy("leaf").count().collect())
+        most = LEAF + int(2 * sum(sizes.values()) ** 0.5)
+        full = {leaf: n for leaf, n in sizes.items() if n > most}
+        if not full:
+            return tree, index, sizes
+        size = index.sparkSession.createDataFrame(list(full.items()), "leaf int, n long")
+        some = index.join(F.broadcast(size), "leaf").where(F.pmod(F.xxhash64("id"), F.col("n")) < most_sampled)
+        nodes = some.select("leaf", "id", "vector").groupBy("leaf").applyInArrow(
+            _fit_leaf(longest, most, full), "leaf int, node int, children array<int>, centre array<double>")
+        trees: dict[int, tuple[list, list]] = {}
+        for r in sorted(nodes.collect(), key=lambda r: (r.leaf, r.node)):
+            centres, children = trees.setdefault(r.leaf, ([], []))
+            centres.append(np.array(r.centre))
+            children.append(r.children)
+        split = {leaf: nodes for leaf, nodes in trees.items() if len(nodes[0]) > 1}
+        if not split:
+            return tree, index, sizes
+        tree.graft(split)
+
+
 def calibrated_visits(tree: ClusterTree, index: DataFrame, probes: np.ndarray, k: int, target: float) -> int:
     """The fewest leaves with which the probes meet ``target`` of their true neighbours."""
     true = _best(index.select("id", "vector").mapInArrow(_scan(probes, k), _FOUND), k)
@@ -205,7 +271,7 @@ def _visit(tree: ClusterTree, visits: int, blocks: list[tuple[int, int]]):
 
 
 def _search(k: int):
-    """Rows in the order of blocks, in each first the vectors and then the queries."""
+    """Rows in the order of tasks, in each first a block's vectors and then queries that visit it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts, ready = None, [], None
         for whole in batches:
@@ -235,14 +301,16 @@ def _search(k: int):
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-                    vector_col: str = "embedding", target: float = TARGET) -> DataFrame:
+                    vector_col: str = "embedding", target: float = TARGET, most_sampled: int = SAMPLE,
+                    queries_per_task: int = QUERIES_PER_TASK) -> DataFrame:
     """``(query_id, rank, id, score)``: for each row that ``queries`` selects, its ``k`` nearest others.
 
     Nearness is the inner product in double precision; ties go to the smaller
     id, which must be a whole number. Vectors that are null, all zero or hold
     null or non-finite components take no part, nor do those of another length
     than most. Rows with a null id are left out, and repeated ids must have equal
-    vectors. ``target`` is the recall that the number of visits is calibrated for.
+    vectors. ``target`` is the recall that the number of visits is calibrated for;
+    ``most_sampled`` bounds the rows on which one tree is fitted.
     """
     vector = F.col(f"`{vector_col}`").cast("array<double>")
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), vector.alias("vector"),
@@ -257,12 +325,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     distinct = rows.withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k + 1).select("id", "vector")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = float(distinct.agg(F.sqrt(F.max(square))).first()[0])
-    sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()])
-    tree = ClusterTree(sample, longest)
-    index = cut_lineage(distinct.mapInArrow(_file(tree), "id long, vector array<double>, leaf int"))
+    sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(most_sampled).collect()])
+    tree, index, sizes = build_index(distinct, longest, sample, most_sampled)
     visits = calibrated_visits(tree, index, sample[:PROBES], k + 1, target)
 
-    sizes = dict(index.groupBy("leaf").count().collect())
     blocks, filled, block = [], 0, 0
     for leaf in range(tree.n_leaves):
         n = sizes.get(leaf, 0)
@@ -273,17 +339,25 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
         filled += n
         if parts > 1:
             block, filled = block + parts, 0
-    where = F.array(*[F.struct(F.lit(b).alias("first"), F.lit(n).alias("n")) for b, n in blocks])[F.col("leaf")]
-    stored = index.withColumn("to", where).select(
-        (F.col("to.first") + F.pmod(F.xxhash64("id"), F.col("to.n"))).cast("int").alias("block"),
-        "id", "vector", F.array("leaf").alias("leaves"), F.lit(False).alias("asks"))
+    # One row for each leaf; leaves are few, as their number grows with the square root of the table.
+    places = vectors.sparkSession.createDataFrame(
+        [(leaf, first, n) for leaf, (first, n) in enumerate(blocks)], "leaf int, first int, n int")
+    stored = index.join(F.broadcast(places), "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("id"), F.col("n"))).cast("int").alias("block"),
+        "id", "vector", F.array("leaf").alias("leaves"))
     asking = rows.where("asks").groupBy("vector").agg(F.min("id").alias("query"))
-    routed = asking.select(F.col("query").alias("id"), "vector").mapInArrow(
-        _visit(tree, visits, blocks), "block int, id long, vector array<double>, leaves array<int>")
-    n_blocks = max(b + n for b, n in blocks)
+    routed = cut_lineage(asking.select(F.col("query").alias("id"), "vector").mapInArrow(
+        _visit(tree, visits, blocks), "block int, id long, vector array<double>, leaves array<int>"))
+    parts = cut_lineage(routed.groupBy("block").agg(
+        F.ceil(F.count(F.lit(1)) / queries_per_task).cast("int").alias("parts")))
+    n_tasks = parts.agg(F.sum("parts")).first()[0] or 1
+    task = (F.col("block").cast("long") * (1 << 31) + F.col("part")).alias("task")
+    loaded = stored.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = routed.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     met = (
-        stored.unionByName(routed.withColumn("asks", F.lit(True))).repartition(n_blocks, "block")
-        .sortWithinPartitions("block", "asks").mapInArrow(_search(k + 1), _FOUND)
+        loaded.select(task, "id", "vector", "leaves", F.lit(False).alias("asks"))
+        .unionByName(dealt.select(task, "id", "vector", "leaves", F.lit(True).alias("asks")))
+        .repartition(n_tasks, "task").sortWithinPartitions("task", "asks").mapInArrow(_search(k + 1), _FOUND)
     )
     best = _best(met, k + 1).select("query", "id", "score")
     askers = rows.where("asks").join(asking, "vector").select(F.col("id").alias("query_id"), "query")
