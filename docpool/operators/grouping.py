@@ -86,7 +86,8 @@ def _forest_of_similar(threshold: float):
 
     A pack holds many small block pairs (one per token and block pair). They
     share one union-find, so a pair already linked through an earlier block
-    is not compared again and only forest edges leave the task.
+    is not compared again and only forest edges leave the task. It starts with the
+    components in ``_comp``, each named by one of its ids.
 
     Before any set is compared, numpy masks drop pairs that fail the length
     filter or the positional filter: if the block's token sits at position
@@ -127,6 +128,7 @@ def _forest_of_similar(threshold: float):
         sizes = np.fromiter((len(x) for x in arrs), dtype=np.float64, count=len(arrs))
         pos = pdf["_pos"].to_numpy(dtype=np.float64)[order]
         on_diagonal = (pdf["_bi"].to_numpy() == pdf["_bj"].to_numpy())[order]
+        parent.update(zip(ids.tolist(), pdf["_comp"].to_numpy()[order].tolist()))
         starts = np.flatnonzero(np.r_[True, block_no[1:] != block_no[:-1]])
         ends = np.r_[starts[1:], len(block_no)]
         for lo, hi in zip(starts.tolist(), ends.tolist()):
@@ -159,30 +161,70 @@ def _forest_of_similar(threshold: float):
     return run
 
 
-def _block_pairs(df: DataFrame, group: str, block_size: int, pack_rows: int) -> DataFrame:
-    """Rows of every block pair under each key, tagged with the pack that verifies them.
+_BLOCK_COLUMNS = ("_key", "_id", "_set", "_pos", "_comp", "_side", "_bi", "_bj")
 
-    Sets under one key are hashed into blocks of about ``block_size``; each
-    block pair ``(i, j)``, ``i <= j``, gets a copy of both blocks. Block pairs
-    are hashed into packs of about ``pack_rows`` rows, so small keys share a
-    task while memory per task stays bounded.
+
+def _own_blocks(held: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every set once under each of its keys, in a block of its own key; block ``i`` meets only itself.
+
+    The key's smallest id joins all its blocks, which links a family of near-copies across them.
+    """
+    rows = held.join(sizes, "_key").withColumn("_comp", F.col("_id")).withColumn("_side", F.lit(0))
+    own = rows.withColumn("_bi", F.pmod(F.xxhash64("_id", "_key"), F.col("_nblk")).cast("int"))
+    first = rows.where((F.col("_id") == F.col("_first")) & (F.col("_nblk") > 1)).withColumn(
+        "_bi", F.explode(F.sequence(F.lit(0), F.col("_nblk") - 1)))
+    return own.unionByName(first).withColumn("_bj", F.col("_bi")).select(*_BLOCK_COLUMNS)
+
+
+def _open_blocks(held: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """The pairs of blocks under each key that can still link two components.
+
+    The members of a key's largest component are never compared with each other.
+    They only meet the others, so a large family with a few strangers is copied
+    once for each block of strangers. A key within one component has no rows.
+    """
+    rows = held.join(components.select(F.col("node").alias("_id"), "component"), "_id", "left").withColumn(
+        "_comp", F.coalesce("component", "_id"))
+    parts = rows.groupBy("_key", "_comp").agg(F.count(F.lit(1)).alias("n"))
+    keys = parts.groupBy("_key").agg(
+        F.max_by("_comp", F.struct("n", "_comp")).alias("_main"), F.max("n").alias("most"), F.sum("n").alias("every"))
+    keys = cut_lineage(keys.where("most < every").select(
+        "_key", "_main", F.ceil((F.col("every") - F.col("most")) / block_size).cast("int").alias("_others"),
+        F.ceil(F.col("most") / block_size).cast("int").alias("_family")))
+    place = F.xxhash64("_id")
+    rows = rows.join(keys, "_key").withColumn("_blk", F.when(
+        F.col("_comp") == F.col("_main"), F.col("_others") + F.pmod(place, F.col("_family"))
+    ).otherwise(F.pmod(place, F.col("_others"))).cast("int"))
+    left = rows.where("_blk < _others").withColumn("_side", F.lit(0)).withColumn("_bi", F.col("_blk")).withColumn(
+        "_bj", F.explode(F.sequence(F.col("_blk"), F.col("_others") + F.col("_family") - 1)))
+    right = rows.where("_blk > 0").withColumn("_side", F.lit(1)).withColumn("_bj", F.col("_blk")).withColumn(
+        "_bi", F.explode(F.sequence(F.lit(0), F.least("_blk", "_others") - 1)))
+    return left.select(*_BLOCK_COLUMNS).unionByName(right.select(*_BLOCK_COLUMNS))
+
+
+def _similar_links(held: DataFrame, threshold: float, block_size: int, pack_rows: int) -> DataFrame:
+    """Links ``(src, dst)`` that join the same ids as all similar pairs under a common ``_key`` would.
+
+    Sets under one key are hashed into blocks of about ``block_size``. First each
+    block is compared in itself, which settles all keys of one block and links
+    most near-copies. Keys of several blocks then go on only where they hold
+    several components. Blocks are hashed into packs of about ``pack_rows`` rows,
+    so small keys share a task while memory per task stays bounded.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_cnt"))
+    def verified(blocks: DataFrame, n_rows: int) -> DataFrame:
+        n_packs = max(held.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / pack_rows))
+        packed = blocks.withColumn("_pack", F.pmod(F.xxhash64("_key", "_bi", "_bj"), F.lit(n_packs)))
+        return cut_lineage(packed.groupBy("_pack").applyInPandas(_forest_of_similar(threshold), "src bigint, dst bigint"))
+
     # A key held by one set alone can link nothing; dropping it skips most rare tokens.
-    sizes = sizes.where(F.col("_cnt") > 1).withColumn(
-        "_nblk", F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(block_size))).cast("int")
-    )
-    sizes = cut_lineage(sizes)
-    total = sizes.agg(F.sum(F.col("_cnt") * F.col("_nblk"))).first()[0] or 0
-    n_packs = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / pack_rows))
-    df = df.join(sizes, group).withColumnRenamed(group, "_key")
-    df = df.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_nblk")).cast("int"))
-    left = df.select("_key", "_id", "_set", "_pos", F.lit(0).alias("_side"), F.col("_blk").alias("_bi"),
-                     F.explode(F.sequence(F.col("_blk"), F.col("_nblk") - 1)).alias("_bj"))
-    right = df.where(F.col("_blk") > 0).select("_key", "_id", "_set", "_pos", F.lit(1).alias("_side"),
-                                               F.explode(F.sequence(F.lit(0), F.col("_blk") - 1)).alias("_bi"), F.col("_blk").alias("_bj"))
-    rows = left.unionByName(right).where(~((F.col("_side") == 1) & (F.col("_bi") == F.col("_bj"))))
-    return rows.withColumn("_pack", F.pmod(F.xxhash64("_key", "_bi", "_bj"), F.lit(n_packs)))
+    sizes = held.groupBy("_key").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_id").alias("_first")).where("_cnt > 1")
+    sizes = cut_lineage(sizes.withColumn("_nblk", F.ceil(F.col("_cnt") / block_size).cast("int")))
+    links = verified(_own_blocks(held, sizes), sizes.agg(F.sum("_cnt")).first()[0] or 0)
+    large = sizes.where("_nblk > 1").select("_key")
+    if large.isEmpty():
+        return links
+    rest = _open_blocks(held.join(large, "_key"), connected_components(links), block_size)
+    return links.unionByName(verified(rest, rest.count()))
 
 
 def _link_identical(s: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -218,12 +260,10 @@ def near_duplicate_groups(
         ranked.groupBy("_id")
         .agg(F.array_sort(F.collect_list("tid")).alias("_set"))
         .withColumn("_p", F.slice("_set", 1, _prefix_length(F.size("_set"), threshold)))
-        .select("_id", "_set", F.posexplode("_p").alias("_pos", "_tok"))
+        .select("_id", "_set", F.posexplode("_p").alias("_pos", "_key"))
     )
-    blocks = _block_pairs(prefix, "_tok", block_size, pack_rows)
-    edges = blocks.groupBy("_pack").applyInPandas(_forest_of_similar(threshold), "src bigint, dst bigint")
-    all_edges = edges.unionByName(same_edges)
-    return _groups_from_edges(all_edges, id_col)
+    edges = _similar_links(prefix, threshold, block_size, pack_rows)
+    return _groups_from_edges(edges.unionByName(same_edges), id_col)
 
 
 # ---------------------------------------------------------------------------
@@ -252,13 +292,12 @@ def approx_near_duplicate_groups(
         F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + r}") for r in range(rows_per_band)])
         for b in range(bands)
     ]
-    buckets = cut_lineage(signed.select("_id", F.explode(F.array(*keys)).alias("_bucket")))
+    buckets = cut_lineage(signed.select("_id", F.explode(F.array(*keys)).alias("_key")))
     # Only buckets of several sets need the sets themselves.
-    shared = buckets.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    shared = buckets.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     # Sets of one bucket have no common order of tokens; position 0 leaves the positional filter open.
-    members = buckets.join(shared, "_bucket", "left_semi").join(s, "_id").withColumn("_pos", F.lit(0))
-    blocks = _block_pairs(members, "_bucket", block_size, pack_rows)
-    edges = blocks.groupBy("_pack").applyInPandas(_forest_of_similar(link_threshold), "src bigint, dst bigint")
+    members = buckets.join(shared, "_key", "left_semi").join(s, "_id").withColumn("_pos", F.lit(0))
+    edges = _similar_links(members, link_threshold, block_size, pack_rows)
     return _groups_from_edges(edges.unionByName(same_edges), id_col)
 
 

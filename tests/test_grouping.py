@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from docpool.operators.grouping import approx_near_duplicate_groups, connected_components, near_duplicate_groups
+from docpool.operators.grouping import _open_blocks, approx_near_duplicate_groups, connected_components, near_duplicate_groups
 
 
 def _sets():
@@ -98,6 +98,16 @@ def test_approximate_groups_find_copies_inside_a_template_family(spark):
     assert {group.get(ad) for ad in (5000, 5001, 5002)} == {5000}
 
 
+def test_a_family_of_copies_is_not_compared_block_by_block(spark):
+    """Sets under one key: only strangers meet the blocks of a family that is linked already."""
+    held = spark.range(400).selectExpr("1L AS _key", "id AS _id", "array(id) AS _set", "0 AS _pos")
+    family = spark.range(399).selectExpr("id AS node", "0L AS component")
+    assert _open_blocks(held.where("_id < 399"), family, 8).count() == 0
+    rows = _open_blocks(held, family, 8).collect()
+    # One copy of each member of the family, and the stranger once for each of the 50 blocks and for its own.
+    assert len(rows) == 399 + 51 and sum(r._id == 399 for r in rows) == 51
+
+
 def test_components_of_a_long_path_stay_whole(spark):
     n = 300
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1002), (1002, 1001), (7000, 7000)], "src long, dst long")
