@@ -285,7 +285,7 @@ def _embeddings_table(spark, path):
 
 def upsert_ad_embeddings(spark, data_dir):
     """Merge the crawl into a new embeddings table, one batch per crawl month, oldest last."""
-    from docpool.functions.time import utc_month
+    from docpool.functions.time import in_utc_month, utc_month
     from docpool.streaming.jobs import merge_ad_embeddings
 
     posts = _posts(spark, data_dir)
@@ -293,7 +293,7 @@ def upsert_ad_embeddings(spark, data_dir):
     d = _dictionary(spark, data_dir)
     months = [r[0] for r in posts.select(utc_month(F.col("crawled_at")).alias("m")).distinct().orderBy(F.desc("m")).collect()]
     for i, m in enumerate(months):
-        merge_ad_embeddings(table, posts.where(utc_month(F.col("crawled_at")) == F.lit(m)), d, i)
+        merge_ad_embeddings(table, posts.where(in_utc_month(F.col("crawled_at"), m)), d, i)
     return table.read()
 
 
