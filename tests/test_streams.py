@@ -1,11 +1,13 @@
 """Streams that stop, go on, or start anew over the same output."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.errors.exceptions.base import StreamingQueryException
 
 from docpool.operators.versions import VersionedTable
+from docpool.plans import catalog
 from docpool.streaming import jobs as S
 
 SCHEMA = "ad_id bigint, posted_at timestamp, advertiser_id bigint, lang string, body string"
@@ -81,3 +83,17 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
         table.write_batch(table.newer_rows(rows, batch_id), batch_id)
         if batch_id == "old":
             assert sorted(map(tuple, table.read().collect())) == [(1, 5, "x"), (2, 5, "y"), (3, 1, "z")]
+
+
+@pytest.fixture()
+def table_of_files(spark, tmp_path):
+    """A data folder whose table of ads is itself a folder of several files."""
+    posted = dt.datetime(2024, 5, 1, 12)
+    ads = spark.createDataFrame([(i, posted, 1, "en", "red boat") for i in range(6)], SCHEMA)
+    ads.repartition(3).write.parquet(str(tmp_path / "ad_posts.parquet"))
+    return str(tmp_path)
+
+
+def test_daily_counts_cover_a_table_of_several_files(spark, table_of_files):
+    days = catalog.stream_daily_posting_counts(spark, table_of_files).collect()
+    assert [(str(r.day), r.n_rows, r.n_ads, r.n_advertisers) for r in days] == [("2024-05-01", 6, 6, 1)]
