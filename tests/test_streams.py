@@ -97,3 +97,8 @@ def table_of_files(spark, tmp_path):
 def test_daily_counts_cover_a_table_of_several_files(spark, table_of_files):
     days = catalog.stream_daily_posting_counts(spark, table_of_files).collect()
     assert [(str(r.day), r.n_rows, r.n_ads, r.n_advertisers) for r in days] == [("2024-05-01", 6, 6, 1)]
+
+
+def test_term_totals_cover_a_table_of_several_files(spark, table_of_files):
+    totals = {r.term: (r.total, r.df) for r in catalog.stream_term_totals(spark, table_of_files).collect()}
+    assert totals == {"red": (6, 6), "boat": (6, 6)}
