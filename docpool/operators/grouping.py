@@ -310,16 +310,24 @@ def _hasher(k: int):
 # ---------------------------------------------------------------------------
 
 
+# Distances of unit vectors that differ by less count as equal.
+SAME_DISTANCE = 1e-10
+# MLlib's rounds before the rest is left to the slower exact ones.
+MOST_REFINEMENTS = 10_000
+
+
 def kmeans_fixed_point(
-    points: DataFrame, id_col: str, vec_col: str, k: int = 20, seed: int = 11, max_rounds: int = 200
+    points: DataFrame, id_col: str, vec_col: str, k: int = 20, seed: int = 11
 ) -> DataFrame:
     """``(id, cluster, distance)``: a fixed point of Lloyd's iteration on unit vectors.
 
-    MLlib's k-means|| seeds and refines the centroids; Lloyd rounds written
+    MLlib's k-means|| seeds the centroids and refines them until they rest, which
+    takes more rounds the more points there are; Lloyd rounds written
     as DataFrame jobs then continue until no point changes cluster, so every
     centroid is exactly the mean of its members and every point sits in a
-    nearest cluster. Centroids (``k`` by ``dim`` numbers) are the only state
-    on the driver.
+    nearest cluster. A point only moves to a centroid that is nearer by more than
+    rounding errors, so the rounds always come to an end. Centroids (``k`` by
+    ``dim`` numbers) are the only state on the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -329,15 +337,18 @@ def kmeans_fixed_point(
     if n == 0:
         return pts.select(F.col("_id").alias(id_col), F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
     kk = min(k, n)
-    model = KMeans(k=kk, seed=seed, maxIter=100, tol=0.0, featuresCol="_f").fit(pts.select(array_to_vector("_u").alias("_f")))
+    model = KMeans(k=kk, seed=seed, maxIter=MOST_REFINEMENTS, tol=SAME_DISTANCE, featuresCol="_f").fit(pts.select(array_to_vector("_u").alias("_f")))
     centers = [np.asarray(c, dtype=float) for c in model.clusterCenters()]
-    assigned = None
-    prev = None
-    for _ in range(max_rounds):
+    assigned = pts.withColumn("cluster", F.lit(None).cast("int"))
+    stable = False
+    while not stable:
         cexpr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
         dists = F.transform(cexpr, lambda c: F.sqrt(F.aggregate(F.zip_with(F.col("_u"), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)))
-        best = F.array_min(F.transform(dists, lambda d, i: F.struct(d.alias("d"), i.alias("i"))))
-        assigned = cut_lineage(pts.select("_id", "_u", best["i"].alias("cluster"), best["d"].alias("distance")))
+        found = assigned.select("_id", "_u", "cluster", dists.alias("_d")).withColumn("_best", F.array_min(
+            F.transform("_d", lambda d, i: F.struct(d.alias("d"), i.alias("i")))))
+        stays = F.get("_d", F.col("cluster")) <= F.col("_best.d") + SAME_DISTANCE
+        assigned = cut_lineage(found.select(
+            "_id", "_u", F.when(stays, F.col("cluster")).otherwise(F.col("_best.i")).alias("cluster"), F.col("_best.d").alias("distance")))
         dim = len(centers[0])
         means = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"), *V.element_sums(F.col("_u"), dim)).collect()
         new_centers = list(centers)
@@ -351,8 +362,4 @@ def kmeans_fixed_point(
                 new_centers[c] = np.asarray(r["_u"], dtype=float)
         stable = used == set(range(len(centers))) and all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(centers, new_centers))
         centers = new_centers
-        if stable:
-            break
-    else:
-        raise RuntimeError(f"k-means found no fixed point within {max_rounds} rounds")
     return assigned.select(F.col("_id").alias(id_col), F.col("cluster").cast("int"), "distance")

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from docpool.operators.grouping import _open_blocks, approx_near_duplicate_groups, connected_components, near_duplicate_groups
+from docpool.operators import grouping
+from docpool.operators.grouping import _open_blocks, approx_near_duplicate_groups, connected_components, kmeans_fixed_point, near_duplicate_groups
+from docpool.runtime import cut_lineage
 
 
 def _sets():
@@ -117,3 +121,27 @@ def test_components_of_a_long_path_stay_whole(spark):
 
 def test_components_without_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_clusters_that_settle_slowly_reach_a_fixed_point(spark, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(1)
+        assert len(stored) < 20, "the points are stored again and again"
+        return cut_lineage(df)
+
+    monkeypatch.setattr(grouping, "cut_lineage", store)
+    # Points spaced evenly on an arc: centroids shift along it for hundreds of rounds.
+    n, k = 20_000, 20
+    angle = F.col("id") * 1.5 / n
+    points = spark.range(n).coalesce(1).select("id", F.array(F.cos(angle), F.sin(angle)).alias("v"))
+    found = {r.id: r for r in kmeans_fixed_point(points, "id", "v", k).collect()}
+    x = np.array([[np.cos(i * 1.5 / n), np.sin(i * 1.5 / n)] for i in range(n)])
+    cluster = np.array([found[i].cluster for i in range(n)])
+    assert set(cluster.tolist()) == set(range(k))
+    means = np.array([x[cluster == c].mean(axis=0) for c in range(k)])
+    distances = np.linalg.norm(x[:, None, :] - means[None, :, :], axis=2)
+    own = distances[np.arange(n), cluster]
+    assert np.all(own <= distances.min(axis=1) + 1e-9)
+    assert np.allclose(own, [found[i].distance for i in range(n)], rtol=0, atol=1e-9)
