@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docpool.runtime import cut_lineage, join_lookup, row_key
-
-ROW = "_row"
+from docpool.operators import lookups as L
+from docpool.runtime import cut_lineage
 
 
 def smoothed_idf(df: Column, n_docs: Column | int) -> Column:
@@ -63,17 +64,6 @@ class TermIndex:
     size_bytes: int
 
 
-def explode_terms(df: DataFrame, arr: str, id_col: str, scalars: list[str], carry: list[str]) -> DataFrame:
-    """One row for each element of ``arr``; ``carry`` columns ride only on the row's first element.
-
-    Copying a large column (such as the word list) onto every exploded
-    element would cost its size once per distinct term; here it is copied once.
-    """
-    exploded = df.select(ROW, id_col, *scalars, *carry, F.posexplode_outer(arr).alias("_pos", "_e"))
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return exploded.select(ROW, id_col, *scalars, *[F.when(first, F.col(c)).alias(c) for c in carry], "_e.*")
-
-
 def _exploded(counted: DataFrame, counts: str) -> DataFrame:
     # An outer generator keeps Spark from computing the counts a second time for a filter below it.
     return counted.select(F.inline_outer(counts)).where(F.col("term").isNotNull())
@@ -103,15 +93,24 @@ def tfidf_of_counts(
     ``key`` is ``term`` or ``idx``. Zero weights are kept; documents without terms
     get ``[]``. Terms that the index lacks are left out, but count in the total.
     """
+    context, kind = counted.sparkSession.sparkContext, {"term": "string", "idx": "bigint"}[key]
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x["count"])
-    rows = row_key(counted).select(ROW, id_col, *carry, total.alias("_total"), counts)
-    terms = explode_terms(rows, counts, id_col, ["_total"], list(carry))
-    terms = join_lookup(terms, index.table.select("term", "idx", "idf"), "term", "left", index.size_bytes)
-    weight = term_share(F.col("count"), F.col("_total")) * F.col("idf")
-    entry = F.when(F.col("idx").isNotNull(), F.struct(F.col(key), weight.alias("weight")))
-    packed = terms.groupBy(ROW).agg(
-        F.first(id_col).alias(id_col),
-        *[F.first(c, ignorenulls=True).alias(c) for c in carry],
-        F.array_sort(F.collect_list(entry)).alias(out),
-    )
-    return packed.drop(ROW)
+
+    def weighted(part: pa.Table) -> Column:
+        shared = context.broadcast((L.column(part, "term"), L.column(part, "idx"), L.numbers(L.column(part, "idf"))))
+
+        def run(entries: pa.Array, totals: pa.Array) -> pa.Array:
+            terms, idx, idf = shared.value
+            rows, flat = L.rows_of(entries), entries.flatten()
+            found = L.numbers(L.pc.index_in(flat.field("term"), terms, skip_nulls=True), -1)
+            at = np.flatnonzero(found >= 0)
+            of_row = L.numbers(totals, 0.0)[rows[at]]
+            share = np.where(of_row != 0, L.numbers(flat.field("count"), 0.0)[at] / np.where(of_row != 0, of_row, 1.0), 0.0)
+            names = flat.field("term").take(pa.array(at)) if key == "term" else idx.take(pa.array(found[at]))
+            return L.as_lists(rows[at], len(entries), **{key: names, "weight": share * idf[found[at]]})
+
+        return F.arrow_udf(run, f"array<struct<{key}:{kind},weight:double>>")(F.col(counts), F.col("_total"))
+
+    rows = counted.select(id_col, *carry, counts, total.alias("_total"))
+    rows = L.add_by_part(rows, out, L.table_parts(index.table, "term", index.size_bytes), weighted, F.concat)
+    return rows.select(id_col, *carry, F.sort_array(out).alias(out))
