@@ -93,24 +93,24 @@ def tfidf_of_counts(
     ``key`` is ``term`` or ``idx``. Zero weights are kept; documents without terms
     get ``[]``. Terms that the index lacks are left out, but count in the total.
     """
-    context, kind = counted.sparkSession.sparkContext, {"term": "string", "idx": "bigint"}[key]
+    kind = {"term": "string", "idx": "bigint"}[key]
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x["count"])
 
-    def weighted(part: pa.Table) -> Column:
-        shared = context.broadcast((L.column(part, "term"), L.column(part, "idx"), L.numbers(L.column(part, "idf"))))
-
-        def run(entries: pa.Array, totals: pa.Array) -> pa.Array:
-            terms, idx, idf = shared.value
-            rows, flat = L.rows_of(entries), entries.flatten()
-            found = L.numbers(L.pc.index_in(flat.field("term"), terms, skip_nulls=True), -1)
-            at = np.flatnonzero(found >= 0)
-            of_row = L.numbers(totals, 0.0)[rows[at]]
-            share = np.where(of_row != 0, L.numbers(flat.field("count"), 0.0)[at] / np.where(of_row != 0, of_row, 1.0), 0.0)
-            names = flat.field("term").take(pa.array(at)) if key == "term" else idx.take(pa.array(found[at]))
-            return L.as_lists(rows[at], len(entries), **{key: names, "weight": share * idf[found[at]]})
-
-        return F.arrow_udf(run, f"array<struct<{key}:{kind},weight:double>>")(F.col(counts), F.col("_total"))
-
-    rows = counted.select(id_col, *carry, counts, total.alias("_total"))
-    rows = L.add_by_part(rows, out, L.table_parts(index.table, "term", index.size_bytes), weighted, F.concat)
+    def held(table: pa.Table):
+        return L.column(table, "key"), L.column(table, "idx"), L.numbers(L.column(table, "idf"))
+
+    def run(known, entries: pa.Array, totals: pa.Array) -> pa.Array:
+        terms, idx, idf = known
+        rows, flat = L.rows_of(entries), entries.flatten()
+        found = L.numbers(L.pc.index_in(flat.field("term"), terms, skip_nulls=True), -1)
+        at = np.flatnonzero(found >= 0)
+        of_row = L.numbers(totals, 0.0)[rows[at]]
+        share = np.where(of_row != 0, L.numbers(flat.field("count"), 0.0)[at] / np.where(of_row != 0, of_row, 1.0), 0.0)
+        names = flat.field("term").take(pa.array(at)) if key == "term" else idx.take(pa.array(found[at]))
+        return L.as_lists(rows[at], len(entries), **{key: names, "weight": share * idf[found[at]]})
+
+    rows = L.look_up(
+        counted.select(id_col, *carry, counts, total.alias("_total")), out, f"array<struct<{key}:{kind},weight:double>>",
+        [F.col(counts), F.col("_total")], F.col(counts)["term"], index.table.select(F.col("term").alias("key"), "idx", "idf"),
+        index.size_bytes, held, run)
     return rows.select(id_col, *carry, F.sort_array(out).alias(out))

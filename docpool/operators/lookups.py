@@ -1,25 +1,31 @@
-"""Looking up the words of whole batches of rows in tables that every task holds.
+"""Looking up the words of whole batches of rows in tables that tasks hold.
 
 A row's words, their counts and what a table says about them meet in one task, so
-term weights and pooled vectors need neither a shuffle nor a sort, and their cost
-grows with the text alone. A table above ``PART_LIMIT`` bytes is cut into parts by
-a hash of its keys. Each part is a pass of its own over the stored rows, whose
-results are added up: a task never holds more than one part.
+term weights and pooled vectors cost no row for each word. A table of up to
+``PART_LIMIT`` bytes is held by every task, and no document moves. Of a larger one, a
+block of rows gets only the entries of its own words: rows are stored and moved
+once, and both grow with the text, however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from docpool.runtime import cut_lineage
+from docpool.runtime import fresh_path
+from docpool.sources.corpus import write_result
 
 PART_LIMIT = 128 * 1024 * 1024
+# Words of the rows that share one block, and the rows of a block that are worked on at once.
+WORDS_PER_BLOCK = 1 << 22
+ROWS_AT_ONCE = 10_000
 # Doubles held at once while vectors are added up.
 SUM_BLOCK = 4_000_000
 _BETWEEN = "\u0000"
@@ -30,13 +36,11 @@ def group_key(by: tuple[str, ...], term: str) -> Column:
     return F.concat_ws(_BETWEEN, *[F.col(c).cast("string") for c in by], F.col(term)) if by else F.col(term)
 
 
-def table_parts(table: DataFrame, key: str, size_bytes: int, limit: int | None = None) -> Iterator[pa.Table]:
-    """``table`` without null keys, in parts of about ``limit`` bytes; at least one."""
-    n = max(1, -(-size_bytes // (limit or PART_LIMIT)))
-    table = table.where(F.col(key).isNotNull())
-    for i in range(n):
-        part = table if n == 1 else table.where(F.pmod(F.xxhash64(key), F.lit(n)) == i)
-        yield part.toArrow().combine_chunks()
+def row_keys(words: Column, by: tuple[str, ...]) -> Column:
+    """The keys of a row's words as :func:`group_key` writes them."""
+    if not by:
+        return words
+    return F.transform(words, lambda w: F.when(w.isNotNull(), F.concat_ws(_BETWEEN, *[F.col(c).cast("string") for c in by], w)))
 
 
 def column(table: pa.Table, name: str) -> pa.Array:
@@ -45,18 +49,48 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
 
 
-def add_by_part(
-    df: DataFrame, out: str, parts: Iterator[pa.Table], find: Callable[[pa.Table], Column], add: Callable[[Column, Column], Column]
+def look_up(
+    df: DataFrame, out: str, kind: str, columns: list[Column], keys: Column, table: DataFrame, size_bytes: int,
+    held: Callable[[pa.Table], object], run: Callable[..., pa.Array],
 ) -> DataFrame:
-    """``df`` with ``out``: what ``find`` gives for each part, joined by ``add``.
+    """``df`` with ``out``: ``run(held(entries), *batch)`` for batches of ``columns``.
 
-    Rows are stored between two parts, so that no task needs both.
+    ``entries`` are rows of ``table``, whose first column is named ``key``: all of them,
+    or at least those that ``keys``, an array of texts, names in some row of the batch.
     """
-    for i, part in enumerate(parts):
-        if i:
-            df = cut_lineage(df)
-        df = df.withColumn(out, add(F.col(out), find(part)) if i else find(part))
-    return df
+    table = table.where(F.col("key").isNotNull())
+    if size_bytes > PART_LIMIT:
+        return _look_up_by_block(df, out, kind, columns, keys, table, held, run)
+    shared = df.sparkSession.sparkContext.broadcast(held(table.toArrow().combine_chunks()))
+
+    def task(*batch: pa.Array) -> pa.Array:
+        return run(shared.value, *batch)
+
+    return df.withColumn(out, F.arrow_udf(task, kind)(*columns))
+
+
+def _look_up_by_block(df, out, kind, columns, keys, table, held, run) -> DataFrame:
+    spark, given = df.sparkSession, df.columns
+    # Stored with their numbers, so that a repeated task finds each row in the same block.
+    rows = write_result(df.withColumn("_row", F.monotonically_increasing_id()), fresh_path(spark, "rows"))
+    n_rows, n_words = rows.agg(F.count(F.lit(1)), F.sum(F.greatest(F.size(keys), F.lit(1)))).first()
+    # Neighbours of one partition share a block, so each partition names a block's words only once.
+    shift = min(33, max(0, int(math.log2(WORDS_PER_BLOCK * max(1, n_rows) / max(1, n_words or 0)))))
+    block = F.shiftright("_row", shift).alias("_block")
+    n_tasks = max(spark.sparkContext.defaultParallelism, -(-(n_words or 0) // WORDS_PER_BLOCK))
+    asked = rows.select(block, F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
+    entries = asked.join(table, "key").repartition(n_tasks, "_block")
+    names = [f"_column{i}" for i in range(len(columns))]
+    blocks = rows.select(*given, block, *[c.alias(n) for c, n in zip(columns, names)]).repartition(n_tasks, "_block")
+
+    def task(batch: pa.Table, found: pa.Table) -> pa.Table:
+        known = held(found)
+        parts = [batch.slice(start, ROWS_AT_ONCE) for start in range(0, len(batch), ROWS_AT_ONCE)]
+        results = [run(known, *[column(part, n) for n in names]) for part in parts]
+        return batch.select(given).append_column(out, pa.chunked_array(results))
+
+    schema = StructType([*df.schema.fields, StructField(out, _parse_datatype_string(kind))])
+    return blocks.groupBy("_block").cogroup(entries.groupBy("_block")).applyInArrow(task, schema)
 
 
 def sizes_of(lists: pa.Array) -> np.ndarray:

@@ -5,6 +5,7 @@ from tests.conftest import rows_of
 from docpool.operators import lookups as L
 from docpool.operators import pooling as P
 from docpool.operators import terms as TM
+from docpool.sources.corpus import write_result
 
 
 def documents(spark):
@@ -40,3 +41,12 @@ def test_no_document_is_shuffled_for_its_weights_or_vector(spark):
     for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_rows_are_stored_once_however_large_the_table_is(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(L, "PART_LIMIT", 60)
+    monkeypatch.setattr(L, "write_result", lambda df, path: stored.append(path) or write_result(df, path))
+    words = P.load_dictionary(spark.createDataFrame([(w, [1.0, 2.0]) for w in "abcdefghij"], "word string, vector array<double>"))
+    assert rows_of(P.embed_mean(documents(spark), words))[0] == (1, (1.0, 2.0))
+    assert len(stored) == 1

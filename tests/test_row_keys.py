@@ -22,4 +22,5 @@ def test_pooling_sorts_before_it_numbers_rows(spark):
     dictionary = load_dictionary(spark.createDataFrame([("boat", [1.0])], "word string, vector array<double>"))
     ads = spark.createDataFrame([(1, ["boat"], "x")], "ad_id long, words array<string>, other string")
     plan = embed_mean(ads.repartition(3), dictionary)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Sort [xxhash64(" in plan and "other" not in plan.split("Repartition")[0]
+    # Pooling needs no numbers for its rows, and so no sort that would make them safe.
+    assert "monotonically_increasing_id" not in plan and "Sort" not in plan and "other" not in plan.split("Repartition")[0]
