@@ -50,3 +50,18 @@ def test_rows_are_stored_once_however_large_the_table_is(spark, monkeypatch):
     words = P.load_dictionary(spark.createDataFrame([(w, [1.0, 2.0]) for w in "abcdefghij"], "word string, vector array<double>"))
     assert rows_of(P.embed_mean(documents(spark), words))[0] == (1, (1.0, 2.0))
     assert len(stored) == 1
+
+
+def test_groups_look_up_their_own_words_in_a_large_table(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [(1, "en", ["a", "b"]), (2, "fr", ["a", None, "a"]), (3, "fr", ["b"]), (4, "", ["a"])], "ad_id long, language string, words array<string>")
+    words = P.Dictionary(spark.createDataFrame(
+        [("en", "a", [1.0]), ("en", "b", [2.0]), ("fr", "a", [0.1])], "language string, word string, vector array<double>"), 1, 1000)
+
+    def vectors():
+        return rows_of(P.embed_tfidf_vocab(docs, words, TM.fit_vocabulary(docs, by=("language",)), by=("language",)))
+
+    whole = vectors()
+    monkeypatch.setattr(L, "PART_LIMIT", 60)
+    monkeypatch.setattr(L, "WORDS_PER_BLOCK", 2)
+    assert vectors() == whole
