@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docpool.functions import vectors as V
-from docpool.runtime import cut_lineage
+from docpool.runtime import where_computed
 
 
 def text_parts(ads: DataFrame, id_col: str = "ad_id", parts: tuple[str, str] = ("title", "body")) -> DataFrame:
@@ -30,10 +30,10 @@ def own_and_other_similarity(
     the mean cosine of an ad's two vectors, ``other_cosine`` that of all pairs of
     one ad's first with another ad's second vector. A mean over nothing is null.
     """
-    # Pooled vectors are long expressions; they are stored so that they aren't repeated for each element.
-    used = cut_lineage(vectors).where(F.exists("vec", lambda x: x != 0.0))
+    # Each part is pooled for its own side of the join, so no vector is stored or pooled twice.
     first, second = (
-        used.where(F.col("part") == p).select(id_col, F.col("vec").alias(n), V.norm(F.col("vec")).alias(f"{n}_norm"))
+        where_computed(vectors.where(F.col("part") == p), F.exists("vec", lambda x: x != 0.0)).select(
+            id_col, F.col("vec").alias(n), V.norm(F.col("vec")).alias(f"{n}_norm"))
         for p, n in zip(parts, ("a", "b"))
     )
     a, b = F.col("a"), F.col("b")

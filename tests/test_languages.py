@@ -81,3 +81,9 @@ def test_comparison_of_small_ads(spark):
     dictionary = P.load_dictionary(spark.createDataFrame([("boat", [2.0, 0.0]), ("lamp", [0.0, 1.0])], "word string, vector array<double>"))
     got = {r.method: tuple(r)[1:] for r in jobs.compare_embeddings(posts, dictionary).collect()}
     assert got == {m: (2, pytest.approx(1.0), pytest.approx(0.0)) for m in ("mean", "tfidf_hashed", "tfidf_vocab")}
+
+
+def test_comparing_vectors_stores_none_of_them(spark):
+    late = F.raise_error(F.lit("computed before the result was asked for")).cast("array<double>")
+    table = spark.createDataFrame([(1, "title"), (1, "body")], "ad_id long, part string").withColumn("vec", late)
+    assert own_and_other_similarity(table, 3).columns == ["n_ads", "own_cosine", "other_cosine"]
