@@ -27,4 +27,5 @@ def test_rows_are_sorted_before_they_get_vectors(spark):
     found = embed_mean(words, dictionary, carry=("words",))
     assert sorted(map(tuple, found.collect())) == [(1, ["a", "b"], [2.0, 2.0]), (2, ["b"], [3.0, 1.0])]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert "Sort [_row" in plan[plan.index("Join"):]
+    # No row is made for a word, so there is none to join or to sort.
+    assert "Join" not in plan and "Sort" not in plan
