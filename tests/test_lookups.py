@@ -65,3 +65,21 @@ def test_groups_look_up_their_own_words_in_a_large_table(spark, monkeypatch):
     monkeypatch.setattr(L, "PART_LIMIT", 60)
     monkeypatch.setattr(L, "WORDS_PER_BLOCK", 2)
     assert vectors() == whole
+
+
+def test_words_are_stored_once_for_a_large_dictionary(spark, monkeypatch):
+    stored = []
+    docs, words = documents(spark), dictionary(spark)
+    vocab = TM.fit_vocabulary(docs)
+    monkeypatch.setattr(L, "PART_LIMIT", vocab.size_bytes)
+    monkeypatch.setattr(L, "write_result", lambda df, path: stored.append(df.dtypes) or write_result(df, path))
+    P.embed_tfidf_vocab(docs, words, vocab, carry=("words",)).collect()
+    assert sorted(kind for _, kind in stored[0]) == ["array<double>", "array<string>", "bigint", "bigint"]
+
+
+def test_single_precision_decides_if_a_dictionary_is_held_whole(spark, monkeypatch):
+    words = P.load_dictionary(spark.createDataFrame([("a", [0.5] * 100), ("b", [0.25] * 100)], "word string, vector array<double>"))
+    monkeypatch.setattr(L, "PART_LIMIT", words.size_bytes - 400)
+    found = P.embed_mean(documents(spark), words)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found)[3][1][0] == 0.0625
