@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 PUNCTUATION_PATTERN = r"\p{P}"
 # Java's \s: space, \t, \n, \x0B, \f, \r.
 WHITESPACE_PATTERN = r"\s"
+WHITESPACE = " \t\n\x0b\f\r"
 # A token made of ASCII digits only.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 # The token that replaces a masked number.
@@ -42,14 +43,17 @@ def tokenize(text: Column) -> Column:
     trailing white space is dropped while leading and inner empty tokens
     stay in place. Null text gives no tokens.
     """
-    lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, r"\s+\z", "")
-    return (
-        F.when(text.isNull(), empty_strings())
-        .when(lowered == "", F.array(F.lit("")))
-        .when(trimmed == "", empty_strings())
-        .otherwise(F.split(trimmed, WHITESPACE_PATTERN, -1))
-    )
+    def split(lowered: Column) -> Column:
+        trimmed = F.rtrim(lowered, F.lit(WHITESPACE))
+        return (
+            F.when(lowered.isNull(), empty_strings())
+            .when(lowered == "", F.array(F.lit("")))
+            .when(trimmed == "", empty_strings())
+            .otherwise(F.split(trimmed, WHITESPACE_PATTERN, -1))
+        )
+
+    # As a lambda's argument the text is cleaned once for each row, not once for each branch.
+    return F.get(F.transform(F.array(F.lower(text)), split), 0)
 
 
 @lru_cache(maxsize=None)

@@ -55,3 +55,9 @@ def test_by_language_and_token_stats(spark):
     stats = {r["ad_id"]: tuple(r)[1:] for r in PP.document_token_stats(df).collect()}
     assert stats[3] == (4, 3, 2, 0, 2)
     assert stats[4] == (0, 0, 0, 0, 0)
+
+
+def test_text_is_cleaned_once_for_each_row(spark):
+    tokens = spark.createDataFrame([("A b",)], "body string").select(T.tokenize(T.strip_punctuation(F.col("body"))).alias("t"))
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
